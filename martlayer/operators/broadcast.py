@@ -1,0 +1,21 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound for hinting a broadcast: the fixed code, brand and category
+# dimensions hold tens of rows; anything larger is left to adaptive execution,
+# which converts a join to a broadcast only from measured runtime sizes.
+DEFAULT_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows, so it is cheap for the
+    small dimensions it is meant for and bounded for large inputs.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
