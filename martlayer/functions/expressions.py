@@ -109,13 +109,13 @@ def round_half_up(c, scale: int, precision: int = 20) -> Column:
 
 
 def decimal_ratio(num, den, scale: int, precision: int = 20, factor: int = 1) -> Column:
-    """num * factor / den in exact decimal arithmetic, rounded half up.
+    """num / den * factor in exact decimal arithmetic, rounded half up.
 
-    NULL when den is 0 or NULL. Operands are widened to DECIMAL(38,10) so the
-    quotient keeps enough digits before rounding.
+    NULL when den is 0 or NULL. The numerator is typed DECIMAL(28,2) and the
+    denominator DECIMAL(20,2), which leaves ten decimals in the quotient
+    before rounding.
     """
-    n = col_of(num).cast("decimal(38,10)")
-    d = col_of(den).cast("decimal(38,10)")
+    q = F.try_divide(col_of(num).cast("decimal(28,2)"), col_of(den).cast("decimal(20,2)"))
     if factor != 1:
-        n = n * F.lit(factor)
-    return F.round(F.try_divide(n, d), scale).cast(f"decimal({precision},{scale})")
+        q = q * F.lit(factor)
+    return F.round(q, scale).cast(f"decimal({precision},{scale})")

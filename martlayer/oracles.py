@@ -1,5 +1,153 @@
-"""DuckDB SQL stating what the jobs return (filled in below)."""
+"""DuckDB SQL that states what the warehouse jobs return, for testing them.
+
+The SQL lives in ``.sql`` files beside the code of each layer. A file either
+holds one statement or several statements introduced by ``-- name: <job>``
+lines. Statements may name the relation ``fact`` (the clean fact) and other
+job results; ``oracle_queries`` composes them into self-contained statements
+over the raw tables (registered as views under their own names) with the
+jobs' default parameters.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+from pathlib import Path
+
+from martlayer.sources.schemas import ORDER_INFO
+
+ROOT = Path(__file__).parent
+
+BUSINESS_DAY = "2026-10-31"
+AS_OF = "2026-11-01"
+BACKFILL_START = "2026-10-21"
+REPORT_BACKFILL_FIRST = "2026-10-22"
+QUALITY_RUN_TIME = "2026-10-31 12:00:00"
+
+
+def _day(day: str, shift: int) -> str:
+    return (_dt.date.fromisoformat(day) + _dt.timedelta(days=shift)).isoformat()
+
+
+def read_sql(layer: str, name: str, **params) -> str:
+    text = (ROOT / layer / f"{name}.sql").read_text()
+    return text.format(**params) if params else text
+
+
+def named_statements(layer: str, name: str, **params) -> dict[str, str]:
+    """Split a multi-statement file on its ``-- name:`` lines."""
+    text = read_sql(layer, name, **params)
+    out, current, lines = {}, None, []
+    for line in text.splitlines():
+        if line.startswith("-- name:"):
+            if current:
+                out[current] = "\n".join(lines).strip()
+            current, lines = line.split(":", 1)[1].strip(), []
+        else:
+            lines.append(line)
+    if current:
+        out[current] = "\n".join(lines).strip()
+    return out
+
+
+def _with(ctes: list[tuple[str, str]], body: str) -> str:
+    return "WITH " + ",\n".join(f"{n} AS (\n{s}\n)" for n, s in ctes) + f"\nSELECT * FROM (\n{body}\n)"
+
+
+def fact_sql(up_to: str | None = None) -> str:
+    clean = read_sql("plans", "clean_order_lines")
+    if up_to is None:
+        return clean
+    return f"SELECT * FROM (\n{clean}\n) WHERE dt <= '{up_to}'"
+
+
+def wide_ctes(as_of: str, up_to: str | None = None) -> list[tuple[str, str]]:
+    return [
+        ("fact", fact_sql(up_to)),
+        ("metrics", read_sql("plans", "user_order_metrics", as_of=as_of,
+                             yesterday=_day(as_of, -1))),
+        ("fav", read_sql("plans", "user_favourites")),
+        ("seg", read_sql("plans", "rfm_segments")),
+    ]
+
+
+def _report(as_of: str, up_to: str | None = None) -> str:
+    snap = read_sql("plans", "user_day_snapshot", start=_day(as_of, -2), end=_day(as_of, -2))
+    ctes = wide_ctes(as_of, up_to) + [
+        ("wide", read_sql("plans", "user_topic_wide")),
+        ("snap", f"SELECT * FROM ({snap}) WHERE dt = '{_day(as_of, -2)}'"),
+    ]
+    return _with(ctes, read_sql("plans", "daily_report", as_of=as_of))
+
+
+def _report_backfill(first: str, last: str) -> str:
+    days, d = [], first
+    while d <= last:
+        days.append(d)
+        d = _day(d, 1)
+    return "\nUNION ALL\n".join(f"SELECT * FROM (\n{_report(a, _day(a, -1))}\n)" for a in days)
+
+
+def _tsv_parse() -> str:
+    cols = []
+    for i, (name, dtype) in enumerate(ORDER_INFO, start=1):
+        raw = f"f[{i}]"
+        if dtype == "string":
+            expr = f"CASE WHEN {raw} = '\\N' THEN NULL ELSE {raw} END"
+        elif dtype.startswith("decimal"):
+            expr = (f"CASE WHEN regexp_full_match({raw}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                    f"THEN TRY_CAST({raw} AS {dtype.upper()}) END")
+        else:
+            expr = (f"CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') "
+                    f"THEN TRY_CAST({raw} AS {dtype.upper()}) END")
+        cols.append(f"{expr} AS {name}")
+    return read_sql("sources", "landing_text").replace("{columns}", ",\n  ".join(cols))
+
+
+def _baseline(kind: str, t: str) -> str:
+    day = t[:10]
+    d = _dt.date.fromisoformat(day)
+
+    def ts(x: str) -> str:
+        return f"TIMESTAMPTZ '{x} 00:00:00+00'"
+
+    bounds = {
+        "daily": (ts(day), ts(_day(day, 1))),
+        "weekly": (ts((d - _dt.timedelta(days=d.weekday())).isoformat()), ts(day)),
+        "monthly": (ts(d.replace(day=1).isoformat()), ts(day)),
+        "last7": (ts(_day(day, -7)), ts(day)),
+        "last30": (ts(_day(day, -30)), ts(day)),
+    }[kind]
+    return read_sql("quality", "baselines", lower=bounds[0], upper=bounds[1])
 
 
 def oracle_queries() -> dict[str, str]:
-    return {}
+    """Job name → DuckDB statement with the job's default parameters."""
+    q: dict[str, str] = {}
+    q.update(named_statements("sources", "ods_loads", day=BUSINESS_DAY,
+                              next_day=_day(BUSINESS_DAY, 1), until=BUSINESS_DAY))
+    q["ods_tsv_parse"] = _tsv_parse()
+    clean = fact_sql()
+    q["dwd_clean_all"] = clean
+    q["dwd_clean_day"] = f"SELECT * FROM (\n{clean}\n) WHERE dt = '{BUSINESS_DAY}'"
+    snap = read_sql("plans", "user_day_snapshot", start=BUSINESS_DAY, end=BUSINESS_DAY)
+    q["dws_user_day_snapshot"] = _with([("fact", clean)], snap)
+    q["dws_snapshot_backfill"] = _with([("fact", clean)], read_sql(
+        "plans", "user_day_snapshot", start=BACKFILL_START, end=BUSINESS_DAY))
+    q["dws_user_favourites"] = _with([("fact", clean)], read_sql("plans", "user_favourites"))
+    q["dws_user_top3_favourites"] = _with([("fact", clean)], read_sql("plans", "user_top3_favourites"))
+    wide = wide_ctes(AS_OF)
+    q["dws_rfm_segment"] = _with(wide[:2], read_sql("plans", "rfm_segments"))
+    q["dws_user_topic_wide"] = _with(wide, read_sql("plans", "user_topic_wide"))
+    q["fanout_audit"] = _with([("fact", clean)], read_sql("plans", "fanout_audit"))
+    q["ads_daily_report"] = _report(AS_OF)
+    q["ads_report_backfill"] = _report_backfill(REPORT_BACKFILL_FIRST, AS_OF)
+    q["ads_segment_report"] = _with(wide + [("wide", read_sql("plans", "user_topic_wide"))],
+                                    read_sql("plans", "segment_report"))
+    q.update(named_statements("plans", "exploration"))
+    q.update(named_statements("quality", "rule_statistics", day=BUSINESS_DAY))
+    for kind in ("daily", "weekly", "monthly", "last7", "last30"):
+        q[f"dq_baseline_{kind}"] = _baseline(kind, QUALITY_RUN_TIME)
+    q["dq_check_evaluate"] = read_sql(
+        "quality", "check_evaluate", t=f"TIMESTAMPTZ '{QUALITY_RUN_TIME}+00'",
+        baseline=_baseline("last7", QUALITY_RUN_TIME))
+    return q
