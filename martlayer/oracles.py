@@ -147,6 +147,16 @@ def oracle_queries() -> dict[str, str]:
     q.update(named_statements("quality", "rule_statistics", day=BUSINESS_DAY))
     for kind in ("daily", "weekly", "monthly", "last7", "last30"):
         q[f"dq_baseline_{kind}"] = _baseline(kind, QUALITY_RUN_TIME)
+    topic = named_statements("streaming", "event_topic")
+    checked = [("checked", topic["decoded_with_reason"])]
+    dedup = checked + [("dedup", topic["stream_dedup"])]
+    for name in ("stream_decode_envelope", "stream_rejects", "stream_dedup"):
+        q[name] = _with(checked, topic[name])
+    q["stream_events_to_table"] = q["stream_dedup"]
+    for name in ("stream_late_arrivals", "stream_user_day_counters", "stream_order_state_upsert"):
+        q[name] = _with(dedup, topic[name])
+    q["stream_day_upsert"] = q["stream_user_day_counters"]
+    q["stream_restart_exactly_once"] = q["stream_user_day_counters"]
     q["dq_check_evaluate"] = read_sql(
         "quality", "check_evaluate", t=f"TIMESTAMPTZ '{QUALITY_RUN_TIME}+00'",
         baseline=_baseline("last7", QUALITY_RUN_TIME))
