@@ -557,3 +557,17 @@ def dq_run_with_history(spark: SparkSession, data_dir: str,
                      unique_code="user_city_nulls", data_time=data_time,
                      paths=CheckPaths(history=history, results=f"{root}/dq_execute_result",
                                       errors=f"{root}/errors"))
+
+
+# ------------------------------------------------------------------ daily run
+
+def daily_warehouse_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The T+1 daily run on a warehouse set up from the raw tables; returns the report row."""
+    from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run
+
+    _prepare(spark)
+    wh = Warehouse(new_run_dir(spark, "warehouse"))
+    names = ["ods_user_info", "ods_product_info", "ods_brand_info", "ods_category_info",
+             "dim_code_value", "ods_order_info", "ods_order_detail", "ods_payment_info"]
+    bootstrap(spark, {n: read_table(spark, data_dir, n) for n in names}, wh)
+    return daily_run(spark, wh, read_table(spark, data_dir, "landing_tsv"), as_of)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from pathlib import Path
 
-from martlayer.sources.schemas import ORDER_INFO
+from martlayer.sources.schemas import LAYOUTS, ORDER_INFO
 
 ROOT = Path(__file__).parent
 
@@ -103,6 +103,67 @@ def _tsv_parse() -> str:
     return read_sql("sources", "landing_text").replace("{columns}", ",\n  ".join(cols))
 
 
+INTEGER_TEXT = "[+-]?[0-9]+"
+DECIMAL_TEXT = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
+TIME_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+
+def _typed(raw: str, dtype: str) -> str:
+    if dtype == "string":
+        return f"CASE WHEN {raw} = '\\N' THEN NULL ELSE {raw} END"
+    pattern = DECIMAL_TEXT if dtype.startswith("decimal") else INTEGER_TEXT
+    return f"CASE WHEN regexp_full_match({raw}, '{pattern}') THEN TRY_CAST({raw} AS {dtype.upper()}) END"
+
+
+def _checked_lines(source_table: str) -> str:
+    """Landing lines of one table with their reject reason (NULL when clean)."""
+    columns, times = LAYOUTS[source_table]
+    whens = [f"WHEN len(f) <> {len(columns)} THEN 'field_count'"]
+    for i, (name, dtype) in enumerate(columns, start=1):
+        raw = f"f[{i}]"
+        present = f"({raw} IS NOT NULL AND {raw} <> '' AND {raw} <> '\\N')"
+        if dtype in ("bigint", "int", "tinyint"):
+            ok = f"regexp_full_match({raw}, '{INTEGER_TEXT}') AND TRY_CAST({raw} AS {dtype.upper()}) IS NOT NULL"
+        elif dtype.startswith("decimal"):
+            ok = f"regexp_full_match({raw}, '{DECIMAL_TEXT}') AND TRY_CAST({raw} AS {dtype.upper()}) IS NOT NULL"
+        elif name in times:
+            ok = f"regexp_full_match({raw}, '{TIME_TEXT}') AND try_strptime({raw}, '%Y-%m-%d %H:%M:%S') IS NOT NULL"
+        else:
+            continue
+        whens.append(f"WHEN {present} AND NOT coalesce({ok}, false) THEN '{name}'")
+    typed = ",\n  ".join(f"{_typed(f'f[{i}]', t)} AS {n}" for i, (n, t) in enumerate(columns, start=1))
+    return (f"SELECT *, CASE {' '.join(whens)} END AS reason,\n  {typed}\nFROM (\n"
+            f"  SELECT source_table, dt, file_name, line_no,\n"
+            f"         string_split(regexp_replace(line, '\\r$', ''), chr(9)) AS f\n"
+            f"  FROM landing_tsv WHERE source_table = '{source_table}')")
+
+
+def _clean_landing(source_table: str, day: str | None = None) -> str:
+    """Typed clean lines of runs within the dirty limit (optionally of one day), with dt."""
+    columns, _ = LAYOUTS[source_table]
+    cols = ", ".join(n for n, _ in columns)
+    where = f" AND dt = '{day}'" if day else ""
+    return (f"WITH c AS ({_checked_lines(source_table)}),\n"
+            f"bad AS (SELECT dt FROM c WHERE reason IS NOT NULL GROUP BY dt HAVING COUNT(*) > 10)\n"
+            f"SELECT {cols}, dt FROM c WHERE reason IS NULL AND dt NOT IN (SELECT dt FROM bad){where}")
+
+
+def _reloaded(source_table: str, day: str) -> str:
+    columns, _ = LAYOUTS[source_table]
+    cols = ", ".join(n for n, _ in columns)
+    return (f"SELECT {cols}, dt FROM ods_{source_table} WHERE dt <> '{day}'\nUNION ALL\n"
+            f"SELECT * FROM ({_clean_landing(source_table, day)})")
+
+
+def _daily_run(as_of: str) -> str:
+    y = _day(as_of, -1)
+    report = _report(as_of)
+    for t in ("order_info", "order_detail"):
+        report = report.replace(f"ods_{t}", f"reloaded_{t}")
+    ctes = [(f"reloaded_{t}", _reloaded(t, y)) for t in ("order_info", "order_detail")]
+    return _with(ctes, report)
+
+
 def _baseline(kind: str, t: str) -> str:
     day = t[:10]
     d = _dt.date.fromisoformat(day)
@@ -126,6 +187,11 @@ def oracle_queries() -> dict[str, str]:
     q.update(named_statements("sources", "ods_loads", day=BUSINESS_DAY,
                               next_day=_day(BUSINESS_DAY, 1), until=BUSINESS_DAY))
     q["ods_tsv_parse"] = _tsv_parse()
+    q["ods_typed_ingest_dirty_cap"] = "\nUNION ALL\n".join(
+        f"SELECT source_table, dt, file_name, line_no, reason FROM ({_checked_lines(t)}) "
+        f"WHERE reason IS NOT NULL" for t in ("order_info", "order_detail", "payment_info"))
+    q["ods_reload_partition"] = _reloaded("payment_info", BUSINESS_DAY)
+    q["daily_warehouse_run"] = _daily_run(AS_OF)
     clean = fact_sql()
     q["dwd_clean_all"] = clean
     q["dwd_clean_day"] = f"SELECT * FROM (\n{clean}\n) WHERE dt = '{BUSINESS_DAY}'"
