@@ -138,7 +138,7 @@ def _checked_lines(source_table: str) -> str:
             f"  FROM landing_tsv WHERE source_table = '{source_table}')")
 
 
-def _clean_landing(source_table: str, day: str | None = None) -> str:
+def clean_landing_sql(source_table: str, day: str | None = None) -> str:
     """Typed clean lines of runs within the dirty limit (optionally of one day), with dt."""
     columns, _ = LAYOUTS[source_table]
     cols = ", ".join(n for n, _ in columns)
@@ -152,7 +152,7 @@ def _reloaded(source_table: str, day: str) -> str:
     columns, _ = LAYOUTS[source_table]
     cols = ", ".join(n for n, _ in columns)
     return (f"SELECT {cols}, dt FROM ods_{source_table} WHERE dt <> '{day}'\nUNION ALL\n"
-            f"SELECT * FROM ({_clean_landing(source_table, day)})")
+            f"SELECT * FROM ({clean_landing_sql(source_table, day)})")
 
 
 def _daily_run(as_of: str) -> str:
