@@ -118,11 +118,12 @@ def ods_typed_ingest_dirty_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_partition(spark: SparkSession, table_path: str, landing_df: DataFrame,
                      source_table: str, dt: str) -> DataFrame:
-    """Replace partition ``dt`` of an ODS table with the clean landing lines of that day."""
+    """Replace partition ``dt`` of an ODS table with the clean landing lines of that day.
+
+    Lines that fail their types are left out; a re-extract has no dirty limit.
+    """
     day = landing_df.where(F.col("dt") == dt)
-    result = landing.typed_ingest(day, tables=(source_table,))
-    if result.failed_runs:
-        raise landing.DirtyLimitExceeded(f"too many dirty lines: {result.failed_runs}")
+    result = landing.typed_ingest(day, tables=(source_table,), max_dirty=None)
     return sinks.write_partitions(result.clean[source_table], table_path)
 
 

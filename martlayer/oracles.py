@@ -139,13 +139,12 @@ def _checked_lines(source_table: str) -> str:
 
 
 def clean_landing_sql(source_table: str, day: str | None = None) -> str:
-    """Typed clean lines of runs within the dirty limit (optionally of one day), with dt."""
+    """Typed clean lines of a re-extract (optionally of one day), with dt; dirty lines left out."""
     columns, _ = LAYOUTS[source_table]
     cols = ", ".join(n for n, _ in columns)
     where = f" AND dt = '{day}'" if day else ""
-    return (f"WITH c AS ({_checked_lines(source_table)}),\n"
-            f"bad AS (SELECT dt FROM c WHERE reason IS NOT NULL GROUP BY dt HAVING COUNT(*) > 10)\n"
-            f"SELECT {cols}, dt FROM c WHERE reason IS NULL AND dt NOT IN (SELECT dt FROM bad){where}")
+    return (f"WITH c AS ({_checked_lines(source_table)})\n"
+            f"SELECT {cols}, dt FROM c WHERE reason IS NULL{where}")
 
 
 def _reloaded(source_table: str, day: str) -> str:

@@ -6,6 +6,7 @@ For run day ``as_of`` (yesterday Y = as_of − 1) the steps are:
                   (old and new lines of Y), before anything is replaced;
 2. ``reload``   – replace partition Y of the order, line and payment tables
                   with the clean lines of the source re-extract (landing text);
+                  dirty lines are left out and written with their reason;
 3. ``reconcile``– compare Y's row counts, source vs warehouse, and write the
                   comparison (a difference is reported, the run goes on);
 4. ``clean``    – recompute the clean fact partitions touched by the reload:
@@ -109,9 +110,7 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
 
     def reload():
         day = landing.where(F.col("dt") == y)
-        result = landing_text.typed_ingest(day, tables=RELOADED)
-        if result.failed_runs:
-            raise landing_text.DirtyLimitExceeded(f"too many dirty lines: {result.failed_runs}")
+        result = landing_text.typed_ingest(day, tables=RELOADED, max_dirty=None)
         result.rejects.write.mode("overwrite").parquet(f"{run}/rejects")
         for table in RELOADED:
             rows = checkpointed(result.clean[table])

@@ -102,13 +102,14 @@ class DirtyLimitExceeded(RuntimeError):
 
 
 def typed_ingest(landing: DataFrame, tables=("order_info", "order_detail", "payment_info"),
-                 max_dirty: int = DEFAULT_DIRTY_LIMIT) -> IngestResult:
+                 max_dirty: int | None = DEFAULT_DIRTY_LIMIT) -> IngestResult:
     """Validate landing lines; keep clean lines of runs within the dirty limit.
 
     Each (source_table, dt) is one run. Rejected lines are returned with their
     reason; the dirty count per run is a tiny aggregate (one row per run), so
     only those counts reach the driver. Clean frames hold the typed rows of
-    runs that passed, with ``dt``.
+    runs that passed, with ``dt``. ``max_dirty=None`` sets no limit: every
+    clean line is kept and dirty lines are only left out (a re-extract reload).
     """
     clean, rejects = {}, None
     for table in tables:
@@ -120,6 +121,8 @@ def typed_ingest(landing: DataFrame, tables=("order_info", "order_detail", "paym
         clean[table] = checked.where(F.col("reason").isNull()).select(
             *[_typed_value(F.get(F.col("f"), i), t).alias(name)
               for i, (name, t) in enumerate(columns)], "dt")
+    if max_dirty is None:
+        return IngestResult(clean=clean, rejects=rejects, failed_runs=[])
     counts = rejects.groupBy("source_table", "dt").count().where(F.col("count") > max_dirty)
     failed = [(r["source_table"], r["dt"], r["count"]) for r in counts.collect()]
     for table in tables:
