@@ -46,20 +46,59 @@ def _typed_value(raw: Column, dtype: str) -> Column:
     return F.when(raw.rlike(pattern), raw.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
 
 
-def _field_failure(raw: Column, dtype: str, is_time: bool) -> Column:
-    """True when a present field (neither '' nor \\N) does not hold a value of its type."""
+def _kind(dtype: str, is_time: bool) -> str:
+    """Check kind of a column: its integer or decimal type, 'time' or 'text'."""
+    if dtype in INTEGER_TYPES or dtype.startswith("decimal"):
+        return dtype
+    return "time" if is_time else "text"
+
+
+def _value_fails(raw: Column, kind: Column, kinds: list[str]) -> Column:
+    """True when a present field (neither '' nor \\N) does not hold a value of ``kind``.
+
+    ``kinds`` lists the kinds that can occur, so the test is one small CASE
+    over the distinct column types of a layout, not one branch per column.
+    """
     present = raw.isNotNull() & (raw != "") & (raw != NULL_TEXT)
-    if dtype in INTEGER_TYPES:
-        ok = raw.rlike(INTEGER_TEXT) & raw.try_cast(dtype).isNotNull()
-    elif dtype.startswith("decimal"):
-        ok = raw.rlike(DECIMAL_TEXT) & raw.try_cast(dtype).isNotNull()
-    elif is_time:
-        ok = raw.rlike(TIME_TEXT) & F.try_to_timestamp(raw, F.lit(TIME_FORMAT)).isNotNull()
-    else:
-        ok = F.lit(True)
+    ok = None
+    for k in sorted(set(kinds)):
+        if k in INTEGER_TYPES:
+            cond = raw.rlike(INTEGER_TEXT) & raw.try_cast(k).isNotNull()
+        elif k.startswith("decimal"):
+            cond = raw.rlike(DECIMAL_TEXT) & raw.try_cast(k).isNotNull()
+        elif k == "time":
+            cond = raw.rlike(TIME_TEXT) & F.try_to_timestamp(raw, F.lit(TIME_FORMAT)).isNotNull()
+        else:
+            continue
+        ok = F.when(kind == k, cond) if ok is None else ok.when(kind == k, cond)
+    ok = F.lit(True) if ok is None else ok.otherwise(F.lit(True))
     return present & ~ok
 
 
+def _reject_reason(line: Column, source_table: str) -> Column:
+    """NULL for a clean line, 'field_count' for a wrong number of fields, else the
+    name of the first column whose value fails its type.
+
+    The line is split once and bound to a lambda variable; the per-column
+    tests run as one ``transform`` over the layout's kinds. The expression
+    stays the same size for any number of columns, and a filter on the reason
+    that the optimizer pushes below a projection does not repeat the split.
+    """
+    columns, times = LAYOUTS[source_table]
+    kinds = [_kind(t, name in times) for name, t in columns]
+    names = F.array(*[F.lit(name) for name, _ in columns])
+
+    def of_fields(f: Column) -> Column:
+        fails = F.transform(F.array(*[F.lit(k) for k in kinds]),
+                            lambda k, i: _value_fails(F.get(f, i), k, kinds))
+        first = F.array_position(fails, True).cast("int")
+        failed_name = F.element_at(
+            F.transform(F.array(first), lambda p: F.when(p > 0, F.element_at(names, p))), 1)
+        return F.when(F.size(f) != len(columns), F.lit("field_count")).otherwise(failed_name)
+
+    return F.element_at(F.transform(F.array(_fields(line)), of_fields), 1)
+
+
 def parse_lines(landing: DataFrame, source_table: str) -> DataFrame:
     """Lenient typed view of one source table's landing lines.
 
@@ -80,13 +119,9 @@ def with_reject_reason(landing: DataFrame, source_table: str) -> DataFrame:
     The reason is 'field_count' for a wrong number of fields, otherwise the
     name of the first column whose value fails its type.
     """
-    columns, times = LAYOUTS[source_table]
-    rows = landing.where(F.col("source_table") == source_table).withColumn(
-        "f", _fields(F.col("line")))
-    reason = F.when(F.size("f") != len(columns), F.lit("field_count"))
-    for i, (name, t) in enumerate(columns):
-        reason = reason.when(_field_failure(F.get(F.col("f"), i), t, name in times), F.lit(name))
-    return rows.withColumn("reason", reason)
+    return landing.where(F.col("source_table") == source_table).select(
+        "*", _fields(F.col("line")).alias("f"), _reject_reason(F.col("line"), source_table)
+        .alias("reason"))
 
 
 @dataclass
