@@ -1,20 +1,24 @@
-"""Cut lineage of a reused intermediate result by checkpointing it."""
+"""Cut lineage of a reused intermediate result by writing it as a table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Eagerly checkpoint ``df`` into the session's checkpoint folder.
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table below the shared work folder and read it back.
 
     The folder comes from ``spark.checkpoint.dir`` (a shared, fault-tolerant
-    location on a cluster). A checkpointed frame survives the loss of the
-    executors that computed it and is not recomputed by later actions.
+    location on a cluster), in a fresh subfolder per call. The result
+    survives the loss of the executors that computed it and is not
+    recomputed by later actions. Unlike ``Dataset.checkpoint``, the plan is
+    computed once (a reliable RDD checkpoint of an unpersisted frame runs it a
+    second time to write it), and readers of the stored table get column
+    pruning and filter pushdown on its columnar files.
     """
-    from martlayer.session import shared_root
+    from martlayer.session import new_run_dir
 
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/checkpoints")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"_stages/{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
