@@ -10,9 +10,13 @@ product total and payable amount.
 Plan notes
 * Orders are the driving side; the load-day filter prunes the partitioned
   order scan. Lines join by order id with a shuffle (both sides grow).
-* The order total is a partial aggregate by order id joined back to the line
-  rows, not a window: a hot order is pre-aggregated map-side and the join back
-  streams its rows against a single total row.
+* The order total is a partial aggregate of the lines by order id (one row per
+  order after the map side) joined to the orders, not a window over the
+  order × line rows: a hot order is pre-aggregated map-side, and the fanned-out
+  rows are never shuffled for the total.
+* Lines attach with an inner join, which adaptive skew handling can split on
+  either side; orders without lines are added back with NULL line columns
+  (an outer join could not split its null-supplying line side).
 * Users and products join without a hint; adaptive execution broadcasts them
   when their runtime size is small. The fixed code, brand and category tables
   are broadcast after a row-count check.
@@ -20,7 +24,7 @@ Plan notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlayer.functions import expressions as E
@@ -101,14 +105,27 @@ def clean_orders(orders: DataFrame, lines: DataFrame, users: DataFrame, products
         (F.col("product_price") * F.col("product_quantity")).try_cast(AMOUNT)
         .alias("order_product_amount"))
 
-    rows = o.join(ln, F.col("o_order_id") == F.col("l_order_id"), "left")
-    # One total per (order, load day) row; an order without lines keeps NULL.
-    totals = (rows.groupBy("o_order_id", "dt")
-              .agg(F.sum("order_product_amount").alias("line_sum"))
-              .withColumnRenamed("o_order_id", "t_order_id")
-              .withColumnRenamed("dt", "t_dt"))
-    rows = rows.join(totals, (F.col("o_order_id") == F.col("t_order_id"))
-                     & (F.col("dt") == F.col("t_dt")), "left")
+    # Line total per order id: a partial sum before the shuffle, one row per order.
+    sums = (ln.groupBy("l_order_id")
+            .agg(F.sum("order_product_amount").alias("line_sum"),
+                 F.count(F.lit(1)).alias("line_rows"))
+            .withColumnRenamed("l_order_id", "s_order_id"))
+    # Every copy of an (order, load day) row meets every line, so its total is the
+    # line sum times the number of copies; the window groups are the few copies of
+    # one order row and need no shuffle beyond the one by order id.
+    copies = F.count(F.lit(1)).over(Window.partitionBy("o_order_id", "dt"))
+    orders_with_sums = (o.join(sums, F.col("o_order_id") == F.col("s_order_id"), "left")
+                        .withColumn("copies", copies))
+    # Lines attach by an inner join (adaptive execution may split a hot order on
+    # either side); orders without lines keep one row with NULL line columns.
+    with_lines = (orders_with_sums.where(F.col("line_rows").isNotNull())
+                  .join(ln, F.col("o_order_id") == F.col("l_order_id"), "inner"))
+    without_lines = (orders_with_sums.where(F.col("line_rows").isNull())
+                     .select("*", F.lit(None).cast("bigint").alias("l_order_id"),
+                             F.lit(None).cast("bigint").alias("l_product_id"),
+                             F.lit(None).cast(AMOUNT).alias("order_product_amount")))
+    rows = with_lines.unionByName(without_lines).withColumn(
+        "line_sum", F.col("line_sum") * F.col("copies"))
 
     pay_codes = broadcast_if_small(code_labels(codes, "payment_method", "pay"))
     status_codes = broadcast_if_small(code_labels(codes, "order_status", "ostatus"))
