@@ -113,8 +113,7 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
         result = landing_text.typed_ingest(day, tables=RELOADED, max_dirty=None)
         result.rejects.write.mode("overwrite").parquet(f"{run}/rejects")
         for table in RELOADED:
-            rows = checkpointed(result.clean[table])
-            sinks.write_partitions(rows, wh.path(f"ods_{table}"))
+            sinks.write_partitions(result.clean[table], wh.path(f"ods_{table}"))
 
     def reconcile():
         counts = explore.reconcile_counts(
@@ -126,25 +125,25 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
         days = [r[0] for r in wh.read(spark, "ods_order_info")
                 .join(touched, "order_id", "left_semi").select("dt").distinct().collect()]
         days = sorted(set(days) | {y})
-        sinks.write_partitions(checkpointed(_fact(spark, wh, days=days)),
-                               wh.path("dwd_user_order_clean"))
+        sinks.write_partitions(_fact(spark, wh, days=days), wh.path("dwd_user_order_clean"))
 
     def snapshot():
         fact = wh.read(spark, "dwd_user_order_clean")
-        sinks.write_partitions(checkpointed(dws.user_day_snapshot(fact, y)),
-                               wh.path("dws_user_day_snapshot"))
+        sinks.write_partitions(dws.user_day_snapshot(fact, y), wh.path("dws_user_day_snapshot"))
 
     def wide():
-        fact = checkpointed(wh.read(spark, "dwd_user_order_clean"))
-        metrics = checkpointed(dws.user_order_metrics(fact, as_of))
-        sinks.overwrite_table(checkpointed(dws.user_topic_wide(fact, as_of, metrics=metrics)),
+        # The stored fact is read as it is; only the user metrics, read by the
+        # median step and by the final join, are staged once.
+        fact = wh.read(spark, "dwd_user_order_clean")
+        metrics = checkpointed(dws.user_order_metrics(fact, as_of), "user_metrics")
+        sinks.overwrite_table(dws.user_topic_wide(fact, as_of, metrics=metrics),
                               wh.path("dws_user_topic_wide"))
 
     def report():
         fact = wh.read(spark, "dwd_user_order_clean")
         before = dws.user_day_snapshot(fact, dws.shift_day(as_of, -2))
         row = ads.daily_report(wh.read(spark, "dws_user_topic_wide"), before, as_of)
-        written = sinks.write_partitions(checkpointed(row.withColumn("dt", F.col("stat_date"))),
+        written = sinks.write_partitions(row.withColumn("dt", F.col("stat_date")),
                                          wh.path("ads_user_daily_report"))
         sinks.write_report_text(written.where(F.col("dt") == as_of).drop("dt"),
                                 f"{run}/report_text")
