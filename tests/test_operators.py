@@ -64,3 +64,17 @@ def test_broadcast_only_below_row_bound(spark):
     assert "broadcast" not in joined_large._jdf.queryExecution().optimizedPlan().toString().lower()
     assert joined_small.count() == 10
     assert joined_large.count() == 100
+
+
+def test_staged_frame_keeps_rows_and_cuts_lineage(spark):
+    from martlayer.operators.materialize import checkpointed
+
+    df = spark.range(1000).selectExpr("id", "id % 7 AS k", "CAST(id AS DECIMAL(12,2)) / 3 AS v")
+    staged = checkpointed(df.where("k != 3"), "test_stage")
+    assert sorted(staged.collect()) == sorted(df.where("k != 3").collect())
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in plan and "Range" not in plan
+    shared = spark.conf.get("spark.checkpoint.dir").removeprefix("file:").rstrip("/")
+    assert all(shared in f for f in staged.inputFiles())
+    again = checkpointed(df, "test_stage")
+    assert set(again.inputFiles()).isdisjoint(staged.inputFiles())
