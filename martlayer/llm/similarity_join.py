@@ -121,7 +121,8 @@ def verified_links(docs: DataFrame, candidates: DataFrame, words: int, percent:
               .withColumn("bin", F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), bins)))
               .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
               .select("doc_id", "node", "family", "bin", "part", "parts"))
-    texts = docs.select("doc_id", "text").join(placed, "doc_id")
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    texts = docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", BLOCK_BYTES):
@@ -174,11 +175,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents with one of each group of linked documents: that with the smallest doc_id.
 
-    Columns stay as they are. Of repeated rows one stays.
+    Columns stay as they are. Of rows with equal doc_id and text one stays.
     """
-    kept = similar_documents(docs, words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
+    kept = (similar_documents(docs, words, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .select(F.xxhash64("doc_id").alias("id_key")).distinct())
+    return rows.join(kept.hint("merge"), "id_key", "left_semi").dropDuplicates(["id_key", "text_key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
