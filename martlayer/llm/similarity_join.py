@@ -4,11 +4,12 @@ Shingles are hashed into groups, and a set's counts per group are a point. The o
 of two sets is at most the sum of the smaller coordinates, so a box around many points
 bounds their overlap with a set. Trees of such boxes find the few pairs to verify.
 
-Before that, documents with equal sets become one class, and classes that share a
-signature (see shingles.py; similar sets always do) go to the same tree. What hangs
-together by signatures is cut into tiles of bounded size, so that a large family of
-near copies is spread over many tasks. Tasks report no more links than connect their
-sets, and no pair of similar sets is left out.
+Before that, documents with equal sets become one class. Classes that share a signature
+(see shingles.py; similar sets always do) are a team, and each team's points go to one
+tree. What its bounds leave connected is a family, whose sets are then compared exactly.
+Large teams and families are cut into tiles of bounded size, so that many near copies
+are spread over many tasks. Tasks report no more links than connect their sets, and no
+pair of similar sets is left out.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlayer.llm.arrow_batches import in_pieces
@@ -29,7 +30,8 @@ from martlayer.sources.tables import read_table
 
 BLOCK_BYTES = 2 << 20
 TILE_BYTES = 8 << 20
-GROUPS = 64
+TILE_ROWS = 4000
+GROUPS = 256
 FANOUT = 16
 
 
@@ -38,8 +40,13 @@ def node_of(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "big", signed=True)
 
 
+def point_of(shingles: np.ndarray) -> bytes:
+    """How many shingles each group has, a byte each; 255 stands for that many or more."""
+    return np.minimum(np.bincount(shingles % np.uint64(GROUPS), minlength=GROUPS), 255).astype(np.uint8).tobytes()
+
+
 def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (null without words) and ``meets``, the set's signatures."""
+    """``doc_id``, ``n_shingles``, ``node`` (null without words), ``point``, and ``meets``, the set's signatures."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", BLOCK_BYTES):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
@@ -48,20 +55,22 @@ def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([point_of(s) for s in sets], pa.binary()),
                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(meets)))],
-                names=["doc_id", "n_shingles", "node", "meets"])
+                names=["doc_id", "n_shingles", "node", "point", "meets"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {doc_id}, n_shingles long, node long, meets array<long>")
+        sign, f"doc_id {doc_id}, n_shingles long, node long, point binary, meets array<long>")
 
 
 class CountTree:
     """Points of group counts packed into boxes, and boxes into boxes, in the order given."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        self.points = np.array([np.bincount(s % np.uint64(GROUPS), minlength=GROUPS) for s in sets], np.int32)
+    def __init__(self, points: list[bytes], sizes: np.ndarray):
+        self.sizes = sizes
+        self.points = np.frombuffer(b"".join(points), np.uint8).reshape(-1, GROUPS).astype(np.float32)
+        self.points[self.points == 255] = np.inf
         self.levels = [(self.points, self.sizes)]
         while len(self.levels[-1][1]) > FANOUT:
             high, small = self.levels[-1]
@@ -81,32 +90,71 @@ class CountTree:
         return rows
 
 
-def links(nodes: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect what similar pairs connect, among sets of side 0 and 1 or, if all are of one, among all."""
-    tree, root, found = CountTree(sets), list(range(len(sets))), []
-    mixed_sides = sides.min() != sides.max()
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = k = root[root[k]]
-        return k
-
-    for one, own in enumerate(sets):
-        if mixed_sides and sides[one]:
-            continue
-        for other in tree.similar(one, percent).tolist():
-            if (sides[other] == sides[one]) == mixed_sides or (not mixed_sides and other <= one) or top(one) == top(other):
-                continue
-            theirs = sets[other]
-            place = np.searchsorted(theirs, own)
-            place[place == len(theirs)] = 0
-            shared = int((theirs[place] == own).sum())
-            if 100 * shared >= percent * (len(own) + len(theirs) - shared):
-                root[top(one)] = top(other)
+def links(nodes: np.ndarray, high: np.ndarray, tree: CountTree, percent: int,
+          sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect what the similar pairs connect.
+
+    If ``high`` marks some rows, only pairs of a marked and an unmarked row count. Pairs
+    are similar by the tree's bounds or, with ``sets``, exactly.
+    """
+    group, found, apart = np.arange(len(nodes)), [], high.any() and not high.all()
+
+    def similar(one: int, other: int) -> bool:
+        own, theirs = sets[one], sets[other]
+        place = np.searchsorted(theirs, own)
+        place[place == len(theirs)] = 0
+        shared = int((theirs[place] == own).sum())
+        return 100 * shared >= percent * (len(own) + len(theirs) - shared)
+
+    for one in np.flatnonzero(~high) if apart else range(len(nodes)):
+        others = tree.similar(one, percent)
+        others = others[high[others] if apart else others > one]
+        while len(others := others[group[others] != group[one]]):
+            other, others = int(others[0]), others[1:]
+            if sets is None or similar(one, other):
+                group[group == group[other]] = group[one]
                 found.append((int(nodes[one]), int(nodes[other])))
     return found
 
 
+def tiles(parts: str, part: str) -> Column:
+    """The tiles that a row of one part belongs to: one for each two parts."""
+    return F.inline(F.transform(F.sequence(F.lit(0), F.col(parts) - 1), lambda p: F.struct(
+        F.least(p, F.col(part)).alias("low"), F.greatest(p, F.col(part)).alias("high"))))
+
+
+def families_of(classes: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component``: classes connected by pairs whose points allow enough overlap."""
+    met = Window.partitionBy("meet")
+    # Many signatures are shared by the same classes: those make one team.
+    teams = (classes.select("node", F.explode("meets").alias("meet"))
+             .select("node", F.count("*").over(met).alias("members"), F.bit_xor(F.xxhash64("node")).over(met).alias("team"))
+             .where("members > 1").distinct())
+    placed = (teams.withColumn("parts", F.ceil(F.col("members") / TILE_ROWS).cast("int"))
+              .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+              .join(classes.select("node", "n_shingles", "point").hint("merge"), "node")
+              .select("team", "node", "n_shingles", "point", "part", tiles("parts", "part")))
+    bins = F.lit(classes.count() // TILE_ROWS * 4 + 16)
+
+    def bound(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("team", "low", "high", "n_shingles", "node")])
+        tile = np.stack([table.column(c).to_numpy() for c in ("team", "low", "high")])
+        cuts = np.flatnonzero((np.diff(tile, prepend=tile[:, :1] - 1) != 0).any(axis=0))
+        found = []
+        for start, end in zip(cuts, [*cuts[1:], table.num_rows]):
+            rows = table.slice(start, end - start)
+            tree = CountTree(rows.column("point").to_pylist(), rows.column("n_shingles").to_numpy())
+            found += links(rows.column("node").to_numpy(), rows.column("part").to_numpy() != tile[1, start], tree, percent)
+        return edges(found)
+
+    return components(placed.withColumn("bin", F.pmod(F.xxhash64("team", "low", "high"), bins)).groupBy("bin")
+                      .applyInArrow(bound, "a long, b long"))
+
+
+def edges(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def verified_links(docs: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between classes of similar sets.
 
@@ -134,15 +182,14 @@ def verified_links(docs: DataFrame, candidates: DataFrame, words: int, percent:
                 names=["node", "family", "bin", "part", "parts", "shingles"]).filter(right)
 
     held = texts.mapInArrow(sets, "node long, family long, bin long, part int, parts int, shingles binary")
-    tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(
-        F.least(p, F.col("part")).alias("low"), F.greatest(p, F.col("part")).alias("high")))
-    dealt = held.select("*", F.inline(tiles))
+    dealt = held.select("*", tiles("parts", "part"))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("family", "ascending"), ("node", "ascending")])
-        found = links(table.column("node").to_numpy(), (table.column("part").to_numpy() != table.column("low").to_numpy()),
-                      [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()], percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        tree = CountTree([point_of(x) for x in sets], np.array([len(x) for x in sets]))
+        high = table.column("part").to_numpy() != table.column("low").to_numpy()
+        return edges(links(table.column("node").to_numpy(), high, tree, percent, sets))
 
     return dealt.groupBy("bin", "parts", "low", "high").applyInArrow(link, "a long, b long")
 
@@ -155,14 +202,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     included; rows without doc_id take part, but name no component unless all lack it.
     """
     signed = checkpointed(shingled(docs, words, percent), "shingled")
-    classes = (signed.where("node is not null").groupBy("node")
-               .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
-                    F.any_value("meets").alias("meets")))
-    same = Window.partitionBy("meet").orderBy("node")
-    meeting = (classes.select("node", F.explode("meets").alias("meet"))
-               .select(F.col("node").alias("a"), F.first("node").over(same).alias("b")))
-    families = components(meeting.where("a != b"))
-    candidates = checkpointed(classes.drop("meets").join(families, "node").withColumnRenamed("component", "family"), "candidates")
+    classes = checkpointed(signed.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "point", "meets")]), "shingle-classes")
+    families = families_of(classes, percent)
+    candidates = checkpointed(classes.drop("meets", "point").join(families, "node").withColumnRenamed("component", "family"), "candidates")
     linked = components(verified_links(docs, candidates, words, percent))
     first = (candidates.select("node", "doc_id").join(linked, "node"))
     named = first.join(first.groupBy("component").agg(F.min("doc_id").alias("linked_id")), "component").select("node", "linked_id")
