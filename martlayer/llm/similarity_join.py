@@ -19,18 +19,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlayer.llm.arrow_batches import in_pieces
 from martlayer.llm.components import components
-from martlayer.llm.shingles import shingle_sets, signatures
+from martlayer.llm.repeated_passages import compressed, restored
+from martlayer.llm.shingles import mixed, shingle_sets, signatures
 from martlayer.operators.materialize import checkpointed
 from martlayer.sources.tables import read_table
 
 BLOCK_BYTES = 2 << 20
 TILE_BYTES = 8 << 20
 TILE_ROWS = 4000
+SLICE_SHINGLES = 2_000_000
 GROUPS = 256
 FANOUT = 16
 
@@ -45,23 +47,69 @@ def point_of(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount(shingles % np.uint64(GROUPS), minlength=GROUPS), 255).astype(np.uint8).tobytes()
 
 
-def shingled(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (null without words), ``point``, and ``meets``, the set's signatures."""
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def shingled(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``node`` (null without words) and ``point``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", BLOCK_BYTES):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
-            meets = [signatures(s, percent).view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, meets)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([point_of(s) for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(meets)))],
-                names=["doc_id", "n_shingles", "node", "point", "meets"])
+                 pa.array([point_of(s) for s in sets], pa.binary())], names=["doc_id", "n_shingles", "node", "point"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {doc_id}, n_shingles long, node long, point binary, meets array<long>")
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {doc_id}, n_shingles long, node long, point binary")
+
+
+def teams_of(docs: DataFrame, words: int, percent: int, slices: int) -> DataFrame:
+    """``team``, ``node`` and ``members``, for classes that share a signature with others.
+
+    Signatures are dealt into slices and travel as packed arrays, as most of them are
+    unique. A set's signatures leave each task once, however many copies it has. Many
+    signatures are shared by the same classes, which make one team.
+    """
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in in_pieces(batches, "text", BLOCK_BYTES):
+            new = {node_of(s): s for s in shingle_sets(batch.column("text").to_pylist(), words) if len(s)}
+            new = {n: signatures(s, percent) for n, s in sorted(new.items()) if n not in seen}
+            seen.update(new)
+            meets = np.concatenate([*new.values(), np.empty(0, np.uint64)])
+            nodes = np.repeat(np.array(list(new), np.int64), [len(m) for m in new.values()])
+            part = (meets % np.uint64(slices)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[order], np.arange(slices + 1))
+            rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            # The upper five bytes tell signatures of a slice apart.
+            upper = meets.view(np.uint8).reshape(-1, 8)[:, 3:]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in rows], pa.int64()), pa.array([len(r) for _, r in rows], pa.int64()),
+                 pa.array([upper[r].tobytes() for _, r in rows], pa.binary()),
+                 pa.array([pa.compress(nodes[r].tobytes(), "zstd", asbytes=True) for _, r in rows], pa.binary())],
+                names=["slice", "n", "meets", "nodes"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        upper = np.frombuffer(b"".join(table.column("meets").to_pylist()), np.uint8).reshape(-1, 5)
+        meets = np.zeros((len(upper), 8), np.uint8)
+        meets[:, 3:] = upper
+        meets = meets.view(np.uint64).ravel()
+        nodes = np.frombuffer(b"".join(pa.decompress(x, n * 8, "zstd", asbytes=True) for x, n in zip(
+            table.column("nodes").to_pylist(), table.column("n").to_pylist())), np.int64)
+        order = np.lexsort((nodes, meets))
+        meets, nodes = meets[order], nodes[order]
+        new = np.append(True, (meets[1:] != meets[:-1]) | (nodes[1:] != nodes[:-1]))[:len(meets)]
+        meets, nodes = meets[new], nodes[new]
+        starts = np.flatnonzero(np.append(True, meets[1:] != meets[:-1])[:len(meets)])
+        members = np.diff(starts, append=len(meets))
+        teams = np.repeat(np.add.reduceat(mixed(nodes.view(np.uint64)), starts), members) if len(starts) else meets
+        members = np.repeat(members, members)
+        shared = np.flatnonzero(members > 1)
+        _, once = np.unique(mixed(teams[shared]) + nodes[shared].view(np.uint64), return_index=True)
+        shared = shared[once]
+        return pa.table({"team": teams[shared].view(np.int64), "node": nodes[shared], "members": members[shared].astype(np.int64)})
+
+    packed = docs.select("text").mapInArrow(sign, "slice long, n long, meets binary, nodes binary")
+    return packed.groupBy("slice").applyInArrow(meet, "team long, node long, members long").distinct()
 
 
 class CountTree:
@@ -123,13 +171,8 @@ def tiles(parts: str, part: str) -> Column:
         F.least(p, F.col(part)).alias("low"), F.greatest(p, F.col(part)).alias("high"))))
 
 
-def families_of(classes: DataFrame, percent: int) -> DataFrame:
+def families_of(teams: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component``: classes connected by pairs whose points allow enough overlap."""
-    met = Window.partitionBy("meet")
-    # Many signatures are shared by the same classes: those make one team.
-    teams = (classes.select("node", F.explode("meets").alias("meet"))
-             .select("node", F.count("*").over(met).alias("members"), F.bit_xor(F.xxhash64("node")).over(met).alias("team"))
-             .where("members > 1").distinct())
     placed = (teams.withColumn("parts", F.ceil(F.col("members") / TILE_ROWS).cast("int"))
               .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
               .join(classes.select("node", "n_shingles", "point").hint("merge"), "node")
@@ -170,11 +213,11 @@ def verified_links(docs: DataFrame, candidates: DataFrame, words: int, percent:
               .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
               .select("doc_id", "node", "family", "bin", "part", "parts"))
     # Both sides grow with the corpus, so neither is ever broadcast.
-    texts = docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id")
+    texts = compressed(docs).drop("text_key").join(placed.hint("merge"), "doc_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_pieces(batches, "text", BLOCK_BYTES):
-            found = shingle_sets(batch.column("text").to_pylist(), words)
+        for batch in in_pieces(batches, "body", BLOCK_BYTES // 2):
+            found = shingle_sets([t.decode() for t in restored(batch)], words)
             right = pa.array([len(s) > 0 and node_of(s) == n for s, n in zip(found, batch.column("node").to_pylist())])
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in ("node", "family", "bin", "part", "parts")],
@@ -201,11 +244,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Null texts and texts without words link with nothing. Every row has a row, repeats
     included; rows without doc_id take part, but name no component unless all lack it.
     """
-    signed = checkpointed(shingled(docs, words, percent), "shingled")
+    signed = checkpointed(shingled(docs, words), "shingled")
     classes = checkpointed(signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "point", "meets")]), "shingle-classes")
-    families = families_of(classes, percent)
-    candidates = checkpointed(classes.drop("meets", "point").join(families, "node").withColumnRenamed("component", "family"), "candidates")
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("point").alias("point")),
+        "shingle-classes")
+    shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+    teams = checkpointed(teams_of(docs, words, percent, shingles // SLICE_SHINGLES + 16), "teams")
+    families = families_of(teams, classes, percent)
+    candidates = checkpointed(classes.drop("point").join(families, "node").withColumnRenamed("component", "family"), "candidates")
     linked = components(verified_links(docs, candidates, words, percent))
     first = (candidates.select("node", "doc_id").join(linked, "node"))
     named = first.join(first.groupBy("component").agg(F.min("doc_id").alias("linked_id")), "component").select("node", "linked_id")
