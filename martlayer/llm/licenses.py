@@ -28,7 +28,7 @@ NOTICES = [
 ]
 
 # Spellings that mean the same, in canonical form (words between single spaces).
-SAME = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"),
+SAME = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("sublicence", "sublicense"),
         ("non infringement", "noninfringement"), ("version 2 0", "2 0"), ("v2 0", "2 0"),
         ("version 3", "3"), ("v3", "3"), ("copyright owner", "copyright holder"), ("copyright owners", "copyright holders")]
 
