@@ -124,7 +124,7 @@ def reload_partition(spark: SparkSession, table_path: str, landing_df: DataFrame
     """
     day = landing_df.where(F.col("dt") == dt)
     result = landing.typed_ingest(day, tables=(source_table,), max_dirty=None)
-    return sinks.write_partitions(result.clean[source_table], table_path)
+    return sinks.replace_partition(result.clean[source_table], table_path, dt)
 
 
 def ods_reload_partition(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:

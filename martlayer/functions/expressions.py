@@ -109,13 +109,11 @@ def round_half_up(c, scale: int, precision: int = 20) -> Column:
 
 
 def decimal_ratio(num, den, scale: int, precision: int = 20, factor: int = 1) -> Column:
-    """num / den * factor in exact decimal arithmetic, rounded half up.
+    """num * factor / den in exact decimal arithmetic, rounded half up once.
 
-    NULL when den is 0 or NULL. The numerator is typed DECIMAL(28,2) and the
-    denominator DECIMAL(20,2), which leaves ten decimals in the quotient
-    before rounding.
+    NULL when den is 0 or NULL. The scaled numerator is typed DECIMAL(28,2) and
+    the denominator DECIMAL(20,2), which leaves ten decimals in the quotient.
     """
-    q = F.try_divide(col_of(num).cast("decimal(28,2)"), col_of(den).cast("decimal(20,2)"))
-    if factor != 1:
-        q = q * F.lit(factor)
+    scaled = (col_of(num).cast("decimal(28,2)") * F.lit(factor)).cast("decimal(28,2)")
+    q = F.try_divide(scaled, col_of(den).cast("decimal(20,2)"))
     return F.round(q, scale).cast(f"decimal({precision},{scale})")

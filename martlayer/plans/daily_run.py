@@ -113,7 +113,7 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
         result = landing_text.typed_ingest(day, tables=RELOADED, max_dirty=None)
         result.rejects.write.mode("overwrite").parquet(f"{run}/rejects")
         for table in RELOADED:
-            sinks.write_partitions(result.clean[table], wh.path(f"ods_{table}"))
+            sinks.replace_partition(result.clean[table], wh.path(f"ods_{table}"), y)
 
     def reconcile():
         counts = explore.reconcile_counts(
@@ -129,7 +129,7 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
 
     def snapshot():
         fact = wh.read(spark, "dwd_user_order_clean")
-        sinks.write_partitions(dws.user_day_snapshot(fact, y), wh.path("dws_user_day_snapshot"))
+        sinks.replace_partition(dws.user_day_snapshot(fact, y), wh.path("dws_user_day_snapshot"), y)
 
     def wide():
         # The stored fact is read as it is; only the user metrics, read by the

@@ -35,7 +35,7 @@ DEFAULT_DIRTY_LIMIT = 10
 
 def _fields(line: Column) -> Column:
     """Fields of a line after removing one trailing carriage return."""
-    return F.split(F.regexp_replace(line, "\r$", ""), "\t", -1)
+    return F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1)
 
 
 def _typed_value(raw: Column, dtype: str) -> Column:

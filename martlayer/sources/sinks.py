@@ -55,11 +55,11 @@ def write_partitions(df: DataFrame, path: str, partition_column: str = "dt",
                      table: str | None = None) -> DataFrame:
     """Replace the partitions present in ``df`` (and only those); return the table.
 
-    Rows are clustered by partition value before the write so each task
-    writes few partition folders.
+    Rows are clustered by partition value before the write, so that each task
+    writes few partition folders; a large partition is split over several tasks.
     """
     spark = df.sparkSession
-    (df.repartition(partition_column).write.mode("overwrite")
+    (df.hint("rebalance", partition_column).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
     if table:
@@ -67,6 +67,16 @@ def write_partitions(df: DataFrame, path: str, partition_column: str = "dt",
     return read_back(spark, path, df.schema)
 
 
+def replace_partition(df: DataFrame, path: str, value: str, partition_column: str = "dt") -> DataFrame:
+    """Make the rows of ``df`` the whole partition ``value``, also when there are none.
+
+    Other partitions stay untouched. Returns the table.
+    """
+    (df.where(F.col(partition_column) == value).drop(partition_column).hint("rebalance")
+     .write.mode("overwrite").parquet(f"{path}/{partition_column}={value}"))
+    return read_back(df.sparkSession, path, df.schema)
+
+
 def partition_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
     """{partition value: (data files, bytes)} of a ``col=value`` partitioned folder.
 
