@@ -143,4 +143,4 @@ def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return (plan.select("row.doc_id", "size", "source_size", "target", "taken",
                         F.size("positions").alias("copies"),
                         F.try_element_at("positions", F.lit(1)).alias("position"))
-            .orderBy("position"))
+            .orderBy("position", "doc_id"))
