@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlayer.quality.checks import check_value, condition
@@ -39,14 +40,21 @@ def _append_aligned(rows: DataFrame, path: str) -> None:
     """Append ``rows`` to the table at ``path``, matching its existing columns.
 
     Columns the table has and the rows lack are written as NULL of the
-    table's type, so the history keeps one schema.
+    table's type, so the history keeps one schema. A table with ids numbers the
+    new rows after its last one.
     """
     spark = rows.sparkSession
     try:
         existing = spark.read.parquet(path).schema
-    except Exception:
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
+        if "id" in existing.names:
+            last = spark.read.parquet(path).agg(F.coalesce(F.max("id"), F.lit(0)).alias("last_id"))
+            number = F.row_number().over(Window.orderBy("unique_code", "statistics_name"))
+            rows = rows.crossJoin(last).withColumn("id", F.col("last_id") + number)
         have = set(rows.columns)
         rows = rows.select(*[
             (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
