@@ -47,6 +47,11 @@ def clean_fact(spark: SparkSession, data_dir: str, dt: str | None = None) -> Dat
                             t["dim_code_value"], dt)
 
 
+def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid orders with their totals, for jobs that need no lines."""
+    return dwd.order_totals(*_orders_lines(spark, data_dir))
+
+
 def stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean fact for every load day, materialised once for jobs that read it repeatedly."""
     return checkpointed(clean_fact(spark, data_dir))
@@ -163,12 +168,24 @@ def ods_ingest_entry(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY)
                                        "row_count bigint")
 
 
-def recon_counts(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:
-    """Row counts of day ``dt`` per table: warehouse load vs source extract."""
+class CountsDiffer(RuntimeError):
+    """The source and the warehouse hold unlike row counts for a day."""
+
+
+def recon_counts(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY,
+                 must_agree: bool = False) -> DataFrame:
+    """Row counts of day ``dt`` per table, warehouse load vs source extract, kept as a report.
+
+    With ``must_agree``, the run fails after writing the report when any table differs.
+    """
     _prepare(spark)
     wh = {t: read_table(spark, data_dir, f"ods_{t}")
           for t in ("order_info", "order_detail", "payment_info")}
-    return explore.reconcile_counts(wh, read_table(spark, data_dir, "landing_tsv"), dt)
+    counts = explore.reconcile_counts(wh, read_table(spark, data_dir, "landing_tsv"), dt)
+    report = sinks.overwrite_table(counts, new_run_dir(spark, "recon_counts"))
+    if must_agree and not report.where("NOT same").isEmpty():
+        raise CountsDiffer(f"row counts of {dt} differ between source and warehouse")
+    return report
 
 
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +223,7 @@ def dws_user_day_snapshot(spark: SparkSession, data_dir: str, dt: str = BUSINESS
     """Per-user snapshot of business day ``dt``, written as that snapshot partition."""
     _prepare(spark)
     root = new_run_dir(spark, "snapshot")
-    snap = dws.user_day_snapshot(clean_fact(spark, data_dir), dt)
+    snap = dws.user_day_snapshot(order_rows(spark, data_dir), dt)
     return sinks.write_partitions(snap, f"{root}/dws_user_day_snapshot")
 
 
@@ -215,10 +232,16 @@ def dws_snapshot_backfill(spark: SparkSession, data_dir: str, start: str = BACKF
     """User snapshots of every day from ``start`` to ``end`` in one job."""
     _prepare(spark)
     root = new_run_dir(spark, "snapshot_backfill")
-    snaps = dws.snapshot_backfill(clean_fact(spark, data_dir), start, end)
+    snaps = dws.snapshot_backfill(order_rows(spark, data_dir), start, end)
     return sinks.write_partitions(snaps, f"{root}/dws_user_day_snapshot")
 
 
+def dws_user_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user and order with its first times and its totals."""
+    _prepare(spark)
+    return dws.user_orders(order_rows(spark, data_dir))
+
+
 def dws_user_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most used payment method, brand and category (ties kept)."""
     _prepare(spark)
@@ -238,14 +261,21 @@ def _user_metrics(spark: SparkSession, fact: DataFrame, as_of: str) -> DataFrame
 def dws_rfm_segment(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Recency, frequency, monetary value and value segment of every ordering user."""
     _prepare(spark)
-    metrics = _user_metrics(spark, clean_fact(spark, data_dir), as_of)
+    metrics = _user_metrics(spark, order_rows(spark, data_dir), as_of)
     return dws.rfm_segments(metrics.select("user_id", "r", "f", "m"))
 
 
+def dws_rfm_segment_history(spark: SparkSession, data_dir: str, first: str = REPORT_BACKFILL_FIRST,
+                            last: str = AS_OF) -> DataFrame:
+    """Value segment of every user on each run day from ``first`` to ``last``."""
+    _prepare(spark)
+    return dws.segment_history(dwd.order_versions(*_orders_lines(spark, data_dir)), first, last)
+
+
 def rfm_median_thresholds_approx(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Approximate medians of r, f, m (the segment thresholds) in one bounded pass."""
     _prepare(spark)
-    metrics = dws.user_order_metrics(clean_fact(spark, data_dir), as_of)
+    metrics = dws.user_order_metrics(order_rows(spark, data_dir), as_of)
     return dws.rfm_thresholds(metrics, exact=False)
 
 
@@ -282,9 +312,9 @@ def ads_daily_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     """The daily KPI row for ``as_of``, written to the report table and as text."""
     _prepare(spark)
     root = new_run_dir(spark, "daily_report")
-    fact = stored_fact(spark, data_dir)
-    wide = user_topic_wide(spark, fact, as_of)
-    report = ads.daily_report(wide, dws.user_day_snapshot(fact, dws.shift_day(as_of, -2)), as_of)
+    rows = checkpointed(order_rows(spark, data_dir), "order-totals")
+    report = ads.daily_report(dws.user_order_metrics(rows, as_of),
+                              dws.user_day_snapshot(rows, dws.shift_day(as_of, -2)), as_of)
     written = sinks.overwrite_table(report, f"{root}/ads_user_daily_report")
     sinks.write_report_text(written, f"{root}/ads_user_daily_report_text")
     return written
@@ -295,16 +325,28 @@ def ads_report_backfill(spark: SparkSession, data_dir: str, first: str = REPORT_
     """Daily KPI rows for every as_of from ``first`` to ``last`` in one job."""
     _prepare(spark)
     root = new_run_dir(spark, "report_backfill")
-    report = ads.report_backfill(clean_fact(spark, data_dir), first, last)
+    report = ads.report_backfill(*_orders_lines(spark, data_dir), first, last)
     return sinks.write_partitions(report.withColumn("dt", F.col("stat_date")),
                                   f"{root}/ads_user_daily_report").drop("dt")
 
 
+def ads_day_figures_by_offset(spark: SparkSession, data_dir: str, first: str = BACKFILL_START,
+                              last: str = "2026-10-29") -> DataFrame:
+    """Each business day's orders and payments as seen one, two and three days later."""
+    _prepare(spark)
+    return ads.day_figures(dwd.order_versions(*_orders_lines(spark, data_dir)), first, last)
+
+
+def ads_user_retention(spark: SparkSession, data_dir: str, last: str = BUSINESS_DAY) -> DataFrame:
+    """Buyers of each first-order day who ordered again on each later day."""
+    _prepare(spark)
+    return ads.user_retention(dws_user_order_grain(spark, data_dir), last)
+
+
 def ads_segment_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Users and pay amount per value segment with shares of the whole."""
     _prepare(spark)
-    wide = user_topic_wide(spark, stored_fact(spark, data_dir), as_of)
-    return ads.segment_report(wide)
+    return ads.segment_report(dws_rfm_segment(spark, data_dir, as_of).withColumnRenamed("m", "total_pay_amount"))
 
 
 # ------------------------------------------------------------------ exploration
@@ -535,6 +577,12 @@ def dq_check_evaluate(spark: SparkSession, data_dir: str, data_time: str = QUALI
                            check_type=2, operator=3, threshold=1.5, baseline_kind="last7")
 
 
+def dq_check_formulas(spark: SparkSession, data_dir: str, data_time: str = QUALITY_RUN_TIME) -> DataFrame:
+    """Every formula and operator for each check against usual, equal, zero and missing baselines."""
+    _prepare(spark)
+    return checks.formula_grid(read_table(spark, data_dir, "dq_statistics_value"), data_time)
+
+
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six user-table rules in one pass: nulls, regexps, enums, valids, duplicates, total."""
     _prepare(spark)

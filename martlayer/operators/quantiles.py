@@ -30,10 +30,18 @@ def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def lower_medians(df: DataFrame, cols: list[str], buckets: int = 256) -> DataFrame:
     """One row with the exact lower median of each column in ``cols`` (DECIMAL(38,2))."""
-    counts = (_long_values(df, cols).groupBy("name", "value")
-              .agg(F.count(F.lit(1)).alias("c")))
+    return named_medians(_long_values(df, cols), buckets).agg(*[
+        F.max(F.when(F.col("name") == c, F.col("median"))).alias(c) for c in cols])
+
+
+def named_medians(values: DataFrame, buckets: int = 256) -> DataFrame:
+    """``name`` and exact lower ``median`` of the non-NULL values under each name.
+
+    ``values`` has the columns name and value (DECIMAL(38,2)).
+    """
+    counts = values.groupBy("name", "value").agg(F.count(F.lit(1)).alias("c"))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = F.broadcast(counts.groupBy("name").agg(
+    bounds = (counts.groupBy("name").agg(
         F.percentile_approx("value", fractions, 10 * buckets).alias("bounds")))
     bucketed = (counts.join(bounds, "name")
                 .select("name", "value", "c",
@@ -49,14 +57,12 @@ def lower_medians(df: DataFrame, cols: list[str], buckets: int = 256) -> DataFra
               .where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("bc") < F.col("k")))
               .select("name", "bucket", (F.col("k") - (F.col("cum") - F.col("bc"))).alias("k_in")))
 
-    in_bucket = bucketed.join(F.broadcast(target), ["name", "bucket"])
+    in_bucket = bucketed.join(target, ["name", "bucket"])
     by_value = Window.partitionBy("name").orderBy("value")
-    picked = (in_bucket
+    return (in_bucket
               .withColumn("cum", F.sum("c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
               .where(F.col("cum") >= F.col("k_in"))
               .groupBy("name").agg(F.min("value").alias("median")))
-    return picked.agg(*[F.max(F.when(F.col("name") == c, F.col("median"))).alias(c)
-                        for c in cols])
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000) -> DataFrame:

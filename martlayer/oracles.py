@@ -57,7 +57,9 @@ def fact_sql(up_to: str | None = None) -> str:
     clean = read_sql("plans", "clean_order_lines")
     if up_to is None:
         return clean
-    return f"SELECT * FROM (\n{clean}\n) WHERE dt <= '{up_to}'"
+    for table in ("ods_order_info", "ods_order_detail"):
+        clean = clean.replace(table, f"(SELECT * FROM {table} WHERE dt <= '{up_to}')")
+    return clean
 
 
 def wide_ctes(as_of: str, up_to: str | None = None) -> list[tuple[str, str]]:
@@ -87,6 +89,25 @@ def _report_backfill(first: str, last: str) -> str:
     return "\nUNION ALL\n".join(f"SELECT * FROM (\n{_report(a, _day(a, -1))}\n)" for a in days)
 
 
+def _day_figures(first: str, last: str) -> str:
+    cuts, day = [], first
+    while day <= _day(last, 2):
+        cuts.append(f"SELECT DISTINCT '{day}' AS cut, user_id, order_id, create_time, payment_time, "
+                    f"order_total_amount, order_pay_amount FROM (\n{fact_sql(day)}\n)")
+        day = _day(day, 1)
+    return _with([("seen", "\nUNION ALL\n".join(cuts))],
+                 read_sql("plans", "day_figures", first=first, last=last))
+
+
+def _segment_history(first: str, last: str) -> str:
+    days, day = [], first
+    while day <= last:
+        seen = _with(wide_ctes(day, _day(day, -1))[:2], read_sql("plans", "rfm_segments"))
+        days.append(f"SELECT '{day}' AS stat_date, * FROM (\n{seen}\n)")
+        day = _day(day, 1)
+    return "\nUNION ALL\n".join(days)
+
+
 def _tsv_parse() -> str:
     cols = []
     for i, (name, dtype) in enumerate(ORDER_INFO, start=1):
@@ -206,6 +227,11 @@ def oracle_queries() -> dict[str, str]:
     q["fanout_audit"] = _with([("fact", clean)], read_sql("plans", "fanout_audit"))
     q["ads_daily_report"] = _report(AS_OF)
     q["ads_report_backfill"] = _report_backfill(REPORT_BACKFILL_FIRST, AS_OF)
+    q["dws_rfm_segment_history"] = _segment_history(REPORT_BACKFILL_FIRST, AS_OF)
+    q["ads_day_figures_by_offset"] = _day_figures(BACKFILL_START, _day(BUSINESS_DAY, -2))
+    grain = [("fact", clean), ("grain", read_sql("plans", "user_order_grain"))]
+    q["dws_user_order_grain"] = _with(grain, "SELECT * FROM grain")
+    q["ads_user_retention"] = _with(grain, read_sql("plans", "user_retention", last=BUSINESS_DAY))
     q["ads_segment_report"] = _with(wide + [("wide", read_sql("plans", "user_topic_wide"))],
                                     read_sql("plans", "segment_report"))
     q.update(named_statements("plans", "exploration"))
@@ -222,6 +248,9 @@ def oracle_queries() -> dict[str, str]:
         q[name] = _with(dedup, topic[name])
     q["stream_day_upsert"] = q["stream_user_day_counters"]
     q["stream_restart_exactly_once"] = q["stream_user_day_counters"]
+    q["dq_check_formulas"] = read_sql(
+        "quality", "check_formulas", t=f"TIMESTAMPTZ '{QUALITY_RUN_TIME}+00'",
+        baseline=_baseline("last7", QUALITY_RUN_TIME))
     q["dq_check_evaluate"] = read_sql(
         "quality", "check_evaluate", t=f"TIMESTAMPTZ '{QUALITY_RUN_TIME}+00'",
         baseline=_baseline("last7", QUALITY_RUN_TIME))

@@ -10,25 +10,23 @@ product total and payable amount.
 Plan notes
 * Orders are the driving side; the load-day filter prunes the partitioned
   order scan. Lines join by order id with a shuffle (both sides grow).
-* The order total is a partial aggregate of the lines by order id (one row per
-  order after the map side) joined to the orders, not a window over the
-  order × line rows: a hot order is pre-aggregated map-side, and the fanned-out
-  rows are never shuffled for the total.
+* The order total is a partial aggregate of the lines by order id, joined to the
+  orders (``order_totals``). That frame is stored once; jobs that need only
+  order-level figures read it without attaching a single line.
 * Lines attach with an inner join, which adaptive skew handling can split on
   either side; orders without lines are added back with NULL line columns
   (an outer join could not split its null-supplying line side).
-* Users and products join without a hint; adaptive execution broadcasts them
-  when their runtime size is small. The fixed code, brand and category tables
-  are broadcast after a row-count check.
+* Joins carry no hints; adaptive execution broadcasts a side when its measured
+  size allows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlayer.functions import expressions as E
-from martlayer.operators.broadcast import broadcast_if_small
+from martlayer.operators.materialize import checkpointed
 
 FACT_COLUMNS = [
     "user_id", "username", "gender", "age", "phone", "city", "province", "register_date",
@@ -38,6 +36,10 @@ FACT_COLUMNS = [
     "order_pay_amount", "product_name", "category_name", "brand_name", "dt",
 ]
 
+ORDER_COLUMNS = [
+    "order_id", "user_id", "freight_amount", "discount_amount", "order_status", "payment_method",
+    "payment_time", "delivery_time", "receive_time", "create_time", "dt"]
+
 AMOUNT = "decimal(16,2)"
 
 
@@ -62,7 +64,7 @@ def valid_orders(orders: DataFrame, dt: str | None = None) -> DataFrame:
 
 def clean_users(users: DataFrame, codes: DataFrame) -> DataFrame:
     """User attributes decoded to the labels the fact table carries."""
-    levels = broadcast_if_small(code_labels(codes, "user_level", "level"))
+    levels = code_labels(codes, "user_level", "level")
     return (users
             .join(levels, users.user_level.cast("string") == levels.level_code, "left")
             .select(
@@ -82,9 +84,8 @@ def clean_users(users: DataFrame, codes: DataFrame) -> DataFrame:
 
 def product_names(products: DataFrame, categories: DataFrame, brands: DataFrame) -> DataFrame:
     """Product name with its category and brand names (snowflake second hop)."""
-    cats = broadcast_if_small(categories.select(
-        F.col("category_id").alias("c_category_id"), "category_name"))
-    brs = broadcast_if_small(brands.select(F.col("brand_id").alias("b_brand_id"), "brand_name"))
+    cats = categories.select(F.col("category_id").alias("c_category_id"), "category_name")
+    brs = brands.select(F.col("brand_id").alias("b_brand_id"), "brand_name")
     return (products.select(F.col("product_id").alias("p_product_id"), "product_name",
                             "category_id", "brand_id")
             .join(cats, F.col("category_id") == F.col("c_category_id"), "left")
@@ -92,65 +93,88 @@ def product_names(products: DataFrame, categories: DataFrame, brands: DataFrame)
             .select("p_product_id", "product_name", "category_name", "brand_name"))
 
 
+def line_amounts(lines: DataFrame) -> DataFrame:
+    """Order lines with their amount (price × quantity) and load day, ready to join."""
+    return lines.select(
+        F.col("order_id").alias("l_order_id"), F.col("product_id").alias("l_product_id"),
+        (F.col("product_price") * F.col("product_quantity")).try_cast(AMOUNT)
+        .alias("order_product_amount"), F.col("dt").alias("l_dt"))
+
+
+def order_amounts(line_sum: Column) -> list[Column]:
+    """Product total and payable amount of an order from the sum of its lines."""
+    total = line_sum.try_cast(AMOUNT)
+    payable = total - F.col("discount_amount") + F.col("freight_amount")
+    return [total.alias("order_total_amount"), payable.try_cast(AMOUNT).alias("order_pay_amount")]
+
+
+def order_totals(orders: DataFrame, lines: DataFrame, dt: str | None = None) -> DataFrame:
+    """Valid orders with their totals, one row per order row; no line is attached.
+
+    Every copy of an (order, load day) row meets every line, so its total is the
+    line sum times the number of copies. Orders without lines have NULL totals.
+    """
+    sums = line_amounts(lines).groupBy("l_order_id").agg(
+        F.sum("order_product_amount").alias("line_sum"), F.count(F.lit(1)).alias("line_rows"))
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_id", "dt"))
+    return (valid_orders(orders, dt).select(*ORDER_COLUMNS)
+            .join(sums, F.col("order_id") == F.col("l_order_id"), "left")
+            .withColumn("copies", copies)
+            .select(*ORDER_COLUMNS, F.col("line_rows").isNotNull().alias("has_lines"),
+                    *order_amounts(F.col("line_sum") * F.col("copies"))))
+
+
+def order_versions(orders: DataFrame, lines: DataFrame, lines_ahead: int = 0) -> DataFrame:
+    """Order-level rows as they stood after each load day.
+
+    A row holds from load day ``seen_from`` until the day before ``seen_until`` (NULL:
+    to the end). After load day D it counts orders loaded by D and lines loaded by
+    D + ``lines_ahead`` days. An order has a new version only on days that load a row
+    or a line of it, so the result grows with the loads, not with the days of a range.
+    """
+    line_day = F.date_format(F.date_sub(F.to_date("l_dt"), lines_ahead), "yyyy-MM-dd")
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_id", "dt"))
+    rows = valid_orders(orders).select(
+        "order_id", "user_id", "create_time", "payment_time", "freight_amount", "discount_amount",
+        "dt", copies.alias("copies")).distinct()
+    loads = (rows.select("order_id", F.col("dt").alias("seen_from"),
+                         F.lit(None).cast(AMOUNT).alias("amount"))
+             .unionByName(line_amounts(lines).select(
+                 F.col("l_order_id").alias("order_id"), line_day.alias("seen_from"),
+                 F.col("order_product_amount").alias("amount")))
+             .groupBy("order_id", "seen_from").agg(F.sum("amount").alias("amount")))
+    by_day = Window.partitionBy("order_id").orderBy("seen_from")
+    so_far = F.sum("amount").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    states = loads.select("order_id", "seen_from", so_far.cast("decimal(26,2)").alias("line_sum"),
+                          F.lead("seen_from").over(by_day).alias("seen_until"))
+    return (rows.join(states, "order_id").where(F.col("dt") <= F.col("seen_from"))
+            .select("user_id", "order_id", "create_time", "payment_time",
+                    *order_amounts(F.col("line_sum") * F.col("copies")), "seen_from", "seen_until")
+            .distinct())
+
+
 def clean_orders(orders: DataFrame, lines: DataFrame, users: DataFrame, products: DataFrame,
                  categories: DataFrame, brands: DataFrame, codes: DataFrame,
                  dt: str | None = None) -> DataFrame:
     """The clean order × product fact for load day ``dt`` (every load day when None)."""
-    o = valid_orders(orders, dt).select(
-        F.col("order_id").alias("o_order_id"), F.col("user_id").alias("o_user_id"),
-        "freight_amount", "discount_amount", "order_status", "payment_method",
-        "payment_time", "delivery_time", "receive_time", "create_time", "dt")
-    ln = lines.select(
-        F.col("order_id").alias("l_order_id"), F.col("product_id").alias("l_product_id"),
-        (F.col("product_price") * F.col("product_quantity")).try_cast(AMOUNT)
-        .alias("order_product_amount"))
-
-    # Line total per order id: a partial sum before the shuffle, one row per order.
-    sums = (ln.groupBy("l_order_id")
-            .agg(F.sum("order_product_amount").alias("line_sum"),
-                 F.count(F.lit(1)).alias("line_rows"))
-            .withColumnRenamed("l_order_id", "s_order_id"))
-    # Every copy of an (order, load day) row meets every line, so its total is the
-    # line sum times the number of copies; the window groups are the few copies of
-    # one order row and need no shuffle beyond the one by order id.
-    copies = F.count(F.lit(1)).over(Window.partitionBy("o_order_id", "dt"))
-    orders_with_sums = (o.join(sums, F.col("o_order_id") == F.col("s_order_id"), "left")
-                        .withColumn("copies", copies))
-    # Lines attach by an inner join (adaptive execution may split a hot order on
-    # either side); orders without lines keep one row with NULL line columns.
-    with_lines = (orders_with_sums.where(F.col("line_rows").isNotNull())
-                  .join(ln, F.col("o_order_id") == F.col("l_order_id"), "inner"))
-    without_lines = (orders_with_sums.where(F.col("line_rows").isNull())
-                     .select("*", F.lit(None).cast("bigint").alias("l_order_id"),
-                             F.lit(None).cast("bigint").alias("l_product_id"),
-                             F.lit(None).cast(AMOUNT).alias("order_product_amount")))
-    rows = with_lines.unionByName(without_lines).withColumn(
-        "line_sum", F.col("line_sum") * F.col("copies"))
-
-    pay_codes = broadcast_if_small(code_labels(codes, "payment_method", "pay"))
-    status_codes = broadcast_if_small(code_labels(codes, "order_status", "ostatus"))
-
-    fact = (rows
-            .join(clean_users(users, codes), F.col("o_user_id") == F.col("u_user_id"), "left")
+    o = checkpointed(order_totals(orders, lines, dt), "order-totals")
+    # Lines attach by an inner join of two plain shuffles, so adaptive execution can
+    # split a hot order; orders without lines keep one row with NULL line columns.
+    with_lines = o.where("has_lines").join(line_amounts(lines).drop("l_dt"),
+                                           F.col("order_id") == F.col("l_order_id"))
+    without_lines = o.where("NOT has_lines").select(
+        "*", F.lit(None).cast("bigint").alias("l_order_id"),
+        F.lit(None).cast("bigint").alias("l_product_id"),
+        F.lit(None).cast(AMOUNT).alias("order_product_amount"))
+    fact = (with_lines.unionByName(without_lines)
+            .join(clean_users(users, codes), F.col("user_id") == F.col("u_user_id"), "left")
             .join(product_names(products, categories, brands),
                   F.col("l_product_id") == F.col("p_product_id"), "left")
-            .join(pay_codes, F.col("payment_method") == F.col("pay_code"), "left")
-            .join(status_codes, F.col("order_status").cast("string") == F.col("ostatus_code"),
-                  "left"))
-
-    order_total = F.col("line_sum").try_cast(AMOUNT)
-    return fact.select(
-        F.col("o_user_id").alias("user_id"), "username", "gender", "age", "phone", "city",
-        "province", "register_date", "register_channel", "user_level", "status",
-        F.col("o_order_id").alias("order_id"),
-        F.col("freight_amount").cast(AMOUNT).alias("freight_amount"),
-        F.col("discount_amount").cast(AMOUNT).alias("discount_amount"),
-        "create_time", "payment_time",
-        F.col("pay_label").alias("payment_method"),
-        F.col("ostatus_label").alias("order_status"),
-        "delivery_time", "receive_time", "order_product_amount",
-        order_total.alias("order_total_amount"),
-        (order_total - F.col("discount_amount") + F.col("freight_amount")).try_cast(AMOUNT)
-        .alias("order_pay_amount"),
-        "product_name", "category_name", "brand_name", "dt",
-    )
+            .join(code_labels(codes, "payment_method", "pay"),
+                  F.col("payment_method") == F.col("pay_code"), "left")
+            .join(code_labels(codes, "order_status", "ostatus"),
+                  F.col("order_status").cast("string") == F.col("ostatus_code"), "left"))
+    renamed = {"payment_method": F.col("pay_label"), "order_status": F.col("ostatus_label"),
+               "freight_amount": F.col("freight_amount").cast(AMOUNT),
+               "discount_amount": F.col("discount_amount").cast(AMOUNT)}
+    return fact.select(*[renamed.get(c, F.col(c)).alias(c) for c in FACT_COLUMNS])

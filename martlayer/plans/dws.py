@@ -1,7 +1,8 @@
 """User service layer: order grain, day snapshots, preferences, value segments, wide table.
 
-Everything here reads the clean fact (``plans.dwd``), whose grain is
-order × product. Amount columns of the fact repeat the order's totals on every
+Favourites, profiles and the wide table read the clean fact (``plans.dwd``), whose
+grain is order × product. Functions that need only the order grain also take
+``plans.dwd.order_totals``, which has no line attached. Amount columns of the fact repeat the order's totals on every
 line, so every order-level measure is taken on the *order grain*: the distinct
 (user, order, create time, payment time, order total, order payable) rows.
 Summing the fact's order totals directly inflates revenue by the number of
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlayer.functions import expressions as E
-from martlayer.operators.quantiles import approx_medians, lower_medians
+from martlayer.operators.materialize import checkpointed
+from martlayer.operators.quantiles import VALUE_TYPE, approx_medians, lower_medians, named_medians
 
 GRAIN_COLUMNS = ["user_id", "order_id", "create_time", "payment_time",
                  "order_total_amount", "order_pay_amount"]
@@ -54,6 +56,18 @@ def order_grain(fact: DataFrame, up_to_dt: str | None = None) -> DataFrame:
     return fact.select(*GRAIN_COLUMNS).distinct()
 
 
+def user_orders(rows: DataFrame) -> DataFrame:
+    """One row per user and order, however many lines and load days the order has.
+
+    Times are the least of the order's rows, compared as text. Totals are taken once;
+    where load days disagree, the greatest counts.
+    """
+    return rows.groupBy("user_id", "order_id").agg(
+        F.min("create_time").alias("create_time"), F.min("payment_time").alias("payment_time"),
+        F.max("order_total_amount").alias("order_total_amount"),
+        F.max("order_pay_amount").alias("order_pay_amount"))
+
+
 def _day_sum(flag, amount) -> F.Column:
     return F.coalesce(F.sum(F.when(flag, amount)), F.lit(0)).cast(MONEY)
 
@@ -74,22 +88,28 @@ def user_day_snapshot(fact: DataFrame, day: str) -> DataFrame:
     ).withColumn("dt", F.lit(day)))
 
 
-def user_day_states(fact: DataFrame, start: str, end: str) -> DataFrame:
-    """Snapshot rows for every day from ``start`` to ``end`` in one pass over the fact.
+def loaded_grain(rows: DataFrame) -> DataFrame:
+    """Order grain with the load day from which each row is there; none is replaced later."""
+    return (rows.groupBy(*GRAIN_COLUMNS).agg(F.min("dt").alias("seen_from"))
+            .withColumn("seen_until", F.lit(None).cast("string")))
+
 
-    An order-grain row belongs to day D's snapshot when the first load day
-    holding it is <= D. Each grain row therefore contributes (a) to the
-    running totals from its first load day (or ``start``) on, (b) to the day
-    counters of its creation day and of its payment day when the row is
-    already loaded then. Contributions are pre-aggregated to (user, day), a
+def user_day_states(grain: DataFrame, start: str, end: str) -> DataFrame:
+    """Snapshot rows for every day from ``start`` to ``end`` in one pass over the order grain.
+
+    An order-grain row belongs to the snapshots of the days from ``seen_from`` until
+    before ``seen_until``. Each grain row therefore contributes (a) to the
+    running totals from the first of these days (or ``start``) on, and the opposite
+    when it ends, (b) to the day counters of its creation day and of its payment
+    day when it is there then. Contributions are pre-aggregated to (user, day), a
     running sum per user carries totals forward, and each aggregated row is
     expanded over the days until the user's next contribution, so the dense
     user × day result is produced without a join and without scanning the
     fact once per day. Besides the snapshot columns it carries
-    ``first_create_time`` (the least create time so far).
+    ``first_create_time`` and ``last_create_time`` (least and greatest create time so far).
     """
-    grain = (fact.where(F.col("dt") <= end)
-             .groupBy(*GRAIN_COLUMNS).agg(F.min("dt").alias("first_dt")))
+    since, until = F.col("seen_from"), F.col("seen_until")
+    grain = grain.where((since <= end) & (until.isNull() | (until > start)))
     cday = E.text_day("create_time")
     pday = E.text_day("payment_time")
     zero = F.lit(0).cast("bigint")
@@ -101,14 +121,20 @@ def user_day_states(fact: DataFrame, start: str, end: str) -> DataFrame:
                         dn.alias("dn"), damt.alias("damt"), pn.alias("pn"), pamt.alias("pamt"),
                         ct.alias("ct"))
 
+    def there(day):
+        return day.between(start, end) & (day >= since) & (until.isNull() | (day < until))
+
     one = F.lit(1).cast("bigint")
     parts = F.array(
-        part(F.greatest(F.col("first_dt"), F.lit(start)), one, F.col("order_total_amount"),
+        part(F.greatest(since, F.lit(start)), one, F.col("order_total_amount"),
              F.col("order_pay_amount"), zero, null_money, zero, null_money, F.col("create_time")),
-        F.when(cday.between(start, end) & (cday >= F.col("first_dt")),
+        F.when(until <= end, part(until, -one, -F.col("order_total_amount"),
+                                  -F.col("order_pay_amount"), zero, null_money, zero, null_money,
+                                  null_text)),
+        F.when(there(cday),
                part(cday, zero, null_money, null_money, one, F.col("order_total_amount"),
                     zero, null_money, null_text)),
-        F.when(pday.between(start, end) & (pday >= F.col("first_dt")),
+        F.when(there(pday),
                part(pday, zero, null_money, null_money, zero, null_money, one,
                     F.col("order_pay_amount"), null_text)),
     )
@@ -117,7 +143,8 @@ def user_day_states(fact: DataFrame, start: str, end: str) -> DataFrame:
     per_day = contrib.groupBy("user_id", "day").agg(
         F.sum("n").alias("n"), F.sum("tot").alias("tot"), F.sum("pay").alias("pay"),
         F.sum("dn").alias("dn"), F.sum("damt").alias("damt"),
-        F.sum("pn").alias("pn"), F.sum("pamt").alias("pamt"), F.min("ct").alias("ct"))
+        F.sum("pn").alias("pn"), F.sum("pamt").alias("pamt"),
+        F.min("ct").alias("first_ct"), F.max("ct").alias("last_ct"))
 
     w = Window.partitionBy("user_id").orderBy("day")
     running = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -127,7 +154,8 @@ def user_day_states(fact: DataFrame, start: str, end: str) -> DataFrame:
         F.sum("n").over(running).alias("total_order_count"),
         F.sum("tot").over(running).alias("total_order_amount"),
         F.sum("pay").over(running).alias("total_pay_amount"),
-        F.min("ct").over(running).alias("first_create_time"),
+        F.min("first_ct").over(running).alias("first_create_time"),
+        F.max("last_ct").over(running).alias("last_create_time"),
         F.coalesce(F.to_date(F.lead("day").over(w)), end_next).alias("next_day"),
     )
     days = F.sequence(F.to_date("day"), F.date_sub("next_day", 1))
@@ -145,13 +173,13 @@ def user_day_states(fact: DataFrame, start: str, end: str) -> DataFrame:
         F.col("total_order_amount").cast(MONEY).alias("total_order_amount"),
         F.col("total_pay_amount").cast(MONEY).alias("total_pay_amount"),
         F.date_format("d", "yyyy-MM-dd").alias("dt"),
-        "first_create_time",
+        "first_create_time", "last_create_time",
     )
 
 
-def snapshot_backfill(fact: DataFrame, start: str, end: str) -> DataFrame:
+def snapshot_backfill(rows: DataFrame, start: str, end: str) -> DataFrame:
     """The user day snapshot of every day from ``start`` to ``end`` (inclusive)."""
-    return user_day_states(fact, start, end).select(*SNAPSHOT_COLUMNS)
+    return user_day_states(loaded_grain(rows), start, end).select(*SNAPSHOT_COLUMNS)
 
 
 # ---------------------------------------------------------------- preferences
@@ -264,18 +292,44 @@ def segment_columns(recent, frequent, valuable):
     return seg.otherwise(F.lit(OTHER_SEGMENT)), strat.otherwise(F.lit(OTHER_STRATEGY))
 
 
+def _segmented(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Value segment and strategy of rows that carry r, f, m and their medians."""
+    seg, strat = segment_columns(F.col("r") <= F.col("med_r"), F.col("f") >= F.col("med_f"),
+                                 F.col("m") >= F.col("med_m"))
+    return rows.select(*keys, F.col("r").cast("int").alias("r"), F.col("f").cast("bigint").alias("f"),
+                       F.col("m").cast(MONEY).alias("m"), seg.alias("user_segment"),
+                       strat.alias("user_operation_strategy"))
+
+
 def rfm_segments(base: DataFrame) -> DataFrame:
     """Assign each user's value segment and strategy from r, f, m and the medians.
 
     The thresholds are a single row, joined to every user by broadcast.
     """
-    t = F.broadcast(rfm_thresholds(base))
-    seg, strat = segment_columns(F.col("r") <= F.col("med_r"), F.col("f") >= F.col("med_f"),
-                                 F.col("m") >= F.col("med_m"))
-    return base.crossJoin(t).select(
-        "user_id", F.col("r").cast("int").alias("r"), F.col("f").cast("bigint").alias("f"),
-        F.col("m").cast(MONEY).alias("m"),
-        seg.alias("user_segment"), strat.alias("user_operation_strategy"))
+    return _segmented(base.crossJoin(F.broadcast(rfm_thresholds(base))), ["user_id"])
+
+
+def segment_history(versions: DataFrame, first_as_of: str, last_as_of: str) -> DataFrame:
+    """Value segment of every user on each run day of a range, days on their own.
+
+    Each day sees the loads before it, and its thresholds are the medians of the users
+    known by then. ``versions`` comes from ``dwd.order_versions``.
+    """
+    states = user_day_states(versions, shift_day(first_as_of, -1), shift_day(last_as_of, -1))
+    day = F.date_add(F.to_date("dt"), 1)
+    base = checkpointed(states.select(
+        F.date_format(day, "yyyy-MM-dd").alias("stat_date"), "user_id",
+        F.datediff(day, E.text_date("last_create_time")).alias("r"),
+        F.col("total_order_count").alias("f"), F.col("total_pay_amount").alias("m")), "segment-history")
+    values = base.select(F.inline(F.array(*[
+        F.struct(F.concat_ws(":", F.lit(c), "stat_date").alias("name"), F.col(c).cast(VALUE_TYPE).alias("value"))
+        for c in ("r", "f", "m")]))).where("value IS NOT NULL")
+    medians = named_medians(values).select(
+        F.substring("name", 1, 1).alias("measure"), F.substring("name", 3, 10).alias("stat_date"), "median")
+    thresholds = medians.groupBy("stat_date").agg(*[
+        F.max(F.when(F.col("measure") == c, F.col("median"))).cast("bigint").alias(f"med_{c}")
+        for c in ("r", "f", "m")])
+    return _segmented(base.join(thresholds, "stat_date", "left"), ["stat_date", "user_id"])
 
 
 # ---------------------------------------------------------------- wide table

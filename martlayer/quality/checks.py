@@ -29,9 +29,9 @@ def check_value(check_type: int, actual: Column, expected: Column) -> Column:
     raise ValueError(f"unknown check_type {check_type}")
 
 
-def condition(operator: int, value: Column, threshold: float) -> Column:
+def condition(operator: int, value: Column, threshold: float | Column) -> Column:
     op = OPERATOR_CODES[operator]
-    t = F.lit(float(threshold))
+    t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     return {"=": value == t, "<": value < t, "<=": value <= t, ">": value > t,
             ">=": value >= t, "!=": value != t}[op]
 
@@ -56,3 +56,31 @@ def evaluate(history: DataFrame, data_time: str, check_type: int, operator: int,
                     cv.alias("check_value")).withColumn(
         "condition_met", condition(operator, F.col("check_value"), threshold))
 
+
+
+def formula_grid(history: DataFrame, data_time: str) -> DataFrame:
+    """Every check formula and operator for each check's latest statistic.
+
+    Expected values are the last-7-days baseline, the statistic itself, 0 and NULL. The
+    threshold is the formula's value for a statistic that equals its baseline.
+    """
+    keys = ["unique_code", "statistics_name"]
+    usual = baseline(history, "last7", data_time).withColumnRenamed("baseline", "usual")
+    actual = F.col("actual").cast("double")
+    expected = {"last7": F.col("usual").cast("double"), "same": actual, "zero": F.lit(0.0),
+                "null": F.lit(None).cast("double")}
+    against = (latest_statistics(history, data_time).join(usual, keys, "left")
+               .select(*keys, actual.alias("actual"), F.inline(F.array(*[
+                   F.struct(F.lit(name).alias("baseline"), value.alias("expected"))
+                   for name, value in expected.items()]))))
+    formulas = F.array(*[
+        F.struct(F.lit(kind).alias("check_type"), F.lit(1.0 if kind == 2 else 0.0).alias("threshold"),
+                 check_value(kind, F.col("actual"), F.col("expected")).alias("check_value"))
+        for kind in range(4)])
+    verdicts = F.array(*[
+        F.struct(F.lit(code).alias("operator"),
+                 condition(code, F.col("check_value"), F.col("threshold")).alias("condition_met"))
+        for code in OPERATOR_CODES])
+    return (against.select("*", F.inline(formulas)).select("*", F.inline(verdicts))
+            .select(*keys, "baseline", "check_type", "operator", "actual", "expected", "threshold",
+                    "check_value", "condition_met"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import decimal
 import random
 
-from martlayer.operators.broadcast import broadcast_if_small
 from martlayer.operators.quantiles import approx_medians, lower_medians
 
 
@@ -54,18 +53,6 @@ def test_approx_median_rank_is_close(spark):
     assert below - n / accuracy <= middle <= at_most + n / accuracy
 
 
-def test_broadcast_only_below_row_bound(spark):
-    small = spark.range(10)
-    large = spark.range(1000)
-    joined_small = spark.range(100).join(broadcast_if_small(small, max_rows=50), "id")
-    joined_large = spark.range(100).join(broadcast_if_small(large, max_rows=50), "id")
-    assert "BroadcastHashJoin" in joined_small._jdf.queryExecution().executedPlan().toString() \
-        or "broadcast" in joined_small._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "broadcast" not in joined_large._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert joined_small.count() == 10
-    assert joined_large.count() == 100
-
-
 def test_staged_frame_keeps_rows_and_cuts_lineage(spark):
     from martlayer.operators.materialize import checkpointed
 

@@ -12,12 +12,16 @@ import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from martlayer.plans import dwd
+from martlayer.plans import ads, dwd, dws
+from martlayer.quality import rules
+from martlayer.quality.runner import CheckPaths, QualityCheckFailed, run_check
 from martlayer.sources import landing
 from martlayer.sources.schemas import ORDER_DETAIL
-from martlayer.sources.tables import read_tables
+from martlayer.sources.tables import read_table, read_tables
 
 D1, D2 = "2026-10-30", "2026-10-31"
 
@@ -154,3 +158,37 @@ def test_landing_reasons_match_brute_force(spark):
            for r in landing.with_reject_reason(df, "order_detail").collect()}
     want = {n: _brute_force_reason(line) for n, line in enumerate(lines)}
     assert got == want
+
+
+def test_report_backfill_sees_only_lines_loaded_before_each_run(spark, data_root):
+    """Every backfilled row is the report of that day's run, though lines were loaded later.
+
+    A third of the sample lines get a load day up to four days later, made up for the test.
+    """
+    t = read_tables(spark, f"{data_root}/sf0.001")
+    late = F.when(F.col("detail_id") % 3 == 0, F.col("detail_id") % 5).otherwise(0).cast("int")
+    orders = t["ods_order_info"]
+    lines = t["ods_order_detail"].withColumn("dt", F.date_format(F.date_add(F.to_date("dt"), late), "yyyy-MM-dd"))
+    got = {r["stat_date"]: r for r in ads.report_backfill(orders, lines, "2026-10-28", "2026-10-31").collect()}
+    for as_of in ("2026-10-28", "2026-10-31"):
+        loaded = F.col("dt") < as_of
+        rows = dwd.order_totals(orders.where(loaded), lines.where(loaded))
+        want = ads.daily_report(dws.user_order_metrics(rows, as_of),
+                                dws.user_day_snapshot(rows, dws.shift_day(as_of, -2)), as_of).first()
+        assert got[as_of] == want
+
+
+def test_check_run_numbers_its_history_and_can_block(spark, data_root, tmp_path):
+    """History rows get ids after the last one; error rows are written before a block."""
+    data = f"{data_root}/sf0.001"
+    history = str(tmp_path / "history")
+    read_table(spark, data, "dq_statistics_value").write.parquet(history)
+    before = spark.read.parquet(history).agg(F.max("id")).first()[0]
+    paths = CheckPaths(history, str(tmp_path / "results"), str(tmp_path / "errors"))
+    blanks = rules.null_check(read_table(spark, data, "ods_user_info"), "city")
+    with pytest.raises(QualityCheckFailed):
+        run_check(blanks, 0.0, check_type=1, operator=3, threshold=0.0, failure_strategy="block",
+                  unique_code="blank_city", data_time="2026-10-31 12:00:00", paths=paths)
+    added = spark.read.parquet(history).where("unique_code = 'blank_city'").collect()
+    assert [r["id"] for r in added] == [before + 1]
+    assert spark.read.parquet(f"{paths.errors}/blank_city").count() == added[0]["statistics_value"]
