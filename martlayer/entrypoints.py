@@ -20,6 +20,7 @@ from martlayer.quality import baselines, checks, rules
 from martlayer.quality.runner import CheckPaths, run_check
 from martlayer.session import apply_job_conf, new_run_dir
 from martlayer.sources import extract, landing, sinks
+from martlayer.sources.schemas import ORDER_INFO
 from martlayer.sources.tables import read_table, read_tables
 
 BUSINESS_DAY = "2026-10-31"
@@ -102,6 +103,16 @@ def ods_tsv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.parse_lines(read_table(spark, data_dir, "landing_tsv"), "order_info")
 
 
+def ods_tsv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order rows written as landing text files, one folder per load day, and read back."""
+    _prepare(spark)
+    path = new_run_dir(spark, "order_lines")
+    (read_table(spark, data_dir, "ods_order_info").select("dt", landing.line_text(ORDER_INFO).alias("line"))
+     .hint("rebalance", "dt").write.partitionBy("dt").option("lineSep", "\n").text(path))
+    lines = spark.read.schema("line string, dt string").option("lineSep", "\n").text(path)
+    return landing.parse_escaped(lines, ORDER_INFO)
+
+
 def ods_typed_ingest_dirty_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ingest of every landing run; returns the rejected lines with their reasons.
 

@@ -124,6 +124,19 @@ def _tsv_parse() -> str:
     return read_sql("sources", "landing_text").replace("{columns}", ",\n  ".join(cols))
 
 
+def _tsv_roundtrip() -> str:
+    """The order rows themselves, each with its landing line."""
+    fields = []
+    for name, dtype in ORDER_INFO:
+        text = f"CAST({name} AS VARCHAR)"
+        if dtype == "string":
+            for raw, written in (("chr(92)", "\\\\"), ("chr(9)", "\\t"), ("chr(10)", "\\n"), ("chr(13)", "\\r")):
+                text = f"replace({text}, {raw}, '{written}')"
+        fields.append(f"coalesce({text}, '\\N')")
+    columns = ", ".join(name for name, _ in ORDER_INFO)
+    return f"SELECT {columns}, dt, concat_ws(chr(9), {', '.join(fields)}) AS line FROM ods_order_info"
+
+
 INTEGER_TEXT = "[+-]?[0-9]+"
 DECIMAL_TEXT = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)"
 TIME_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -207,6 +220,7 @@ def oracle_queries() -> dict[str, str]:
     q.update(named_statements("sources", "ods_loads", day=BUSINESS_DAY,
                               next_day=_day(BUSINESS_DAY, 1), until=BUSINESS_DAY))
     q["ods_tsv_parse"] = _tsv_parse()
+    q["ods_tsv_roundtrip"] = _tsv_roundtrip()
     q["ods_typed_ingest_dirty_cap"] = "\nUNION ALL\n".join(
         f"SELECT source_table, dt, file_name, line_no, reason FROM ({_checked_lines(t)}) "
         f"WHERE reason IS NOT NULL" for t in ("order_info", "order_detail", "payment_info"))

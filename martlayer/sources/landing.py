@@ -25,6 +25,8 @@ from martlayer.functions.expressions import TIME_FORMAT
 from martlayer.sources.schemas import LAYOUTS
 
 NULL_TEXT = "\\N"
+# Characters that cannot stand in a field, and how a written line spells them.
+ESCAPES = (("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -46,6 +48,45 @@ def _typed_value(raw: Column, dtype: str) -> Column:
     return F.when(raw.rlike(pattern), raw.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
 
 
+def line_text(columns: list[tuple[str, str]]) -> Column:
+    """A row as one landing line: tab-separated, NULL as \\N, '' as an empty field.
+
+    Backslash, tab, line feed and carriage return inside text are escaped, so that every
+    row is one line with one field per column.
+    """
+    def field(name: str, dtype: str) -> Column:
+        text = F.col(name).cast("string")
+        if dtype == "string":
+            text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+            for raw, written in ESCAPES:
+                text = F.replace(text, F.lit(raw), F.lit(written))
+        return F.coalesce(text, F.lit(NULL_TEXT))
+
+    return F.concat_ws("\t", *[field(*c) for c in columns])
+
+
+def _unescaped(text: Column) -> Column:
+    """Text as it was before ``line_text`` escaped it."""
+    def plain(part: Column) -> Column:
+        for raw, written in ESCAPES:
+            part = F.replace(part, F.lit(written), F.lit(raw))
+        return part
+
+    # Between escaped backslashes, a backslash can only begin another escape.
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), plain), "\\")
+
+
+def parse_escaped(lines: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Typed rows of lines written by ``line_text``, with ``dt`` and the ``line``."""
+    fields = lines.select(F.split("line", "\t", -1).alias("f"), "dt", "line")
+
+    def value(i: int, dtype: str) -> Column:
+        raw = F.get(F.col("f"), F.lit(i))
+        return F.when(raw != NULL_TEXT, _unescaped(raw)) if dtype == "string" else _typed_value(raw, dtype)
+
+    return fields.select(*[value(i, t).alias(n) for i, (n, t) in enumerate(columns)], "dt", "line")
+
+
 def _kind(dtype: str, is_time: bool) -> str:
     """Check kind of a column: its integer or decimal type, 'time' or 'text'."""
     if dtype in INTEGER_TYPES or dtype.startswith("decimal"):

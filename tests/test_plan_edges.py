@@ -192,3 +192,15 @@ def test_check_run_numbers_its_history_and_can_block(spark, data_root, tmp_path)
     added = spark.read.parquet(history).where("unique_code = 'blank_city'").collect()
     assert [r["id"] for r in added] == [before + 1]
     assert spark.read.parquet(f"{paths.errors}/blank_city").count() == added[0]["statistics_value"]
+
+
+def test_landing_lines_give_back_awkward_text(spark):
+    """Texts made up for the test survive the way into a landing line and back."""
+    columns = [("n", "bigint"), ("a", "string"), ("b", "string")]
+    texts = [None, "", "\\N", "\\", "\\\\t", "\\t", "\t", "a\nb\r", "\\\t\\", " x "]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    df = spark.createDataFrame(rows, "n bigint, a string, b string")
+    lines = df.select(F.lit(D1).alias("dt"), landing.line_text(columns).alias("line"))
+    back = landing.parse_escaped(lines, columns).collect()
+    assert {(r["n"], r["a"], r["b"]) for r in back} == set(rows)
+    assert all(r["line"].count("\t") == 2 and not set("\r\n") & set(r["line"]) for r in back)
