@@ -1,9 +1,10 @@
 """Runnable jobs: each takes (spark, data_dir) and returns the job's result DataFrame.
 
 ``data_dir`` holds the raw tables as ``<name>.parquet``. Jobs that write
-tables (partitions, reports, quality records, streaming sinks) write them
-below a fresh run folder in the shared location named by
-``spark.checkpoint.dir`` and return what they wrote, read back.
+tables (partitions, reports, quality records, streaming sinks) return what
+they wrote, read back. They write into the folder given as ``target``, where a
+rerun replaces what the job makes and leaves other days alone, or else below a
+fresh run folder in the shared location named by ``spark.checkpoint.dir``.
 
 Default dates are those of the shipped order history: business days end on
 2026-10-31 and the daily run executes on 2026-11-01 (T+1).
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlayer.operators.materialize import checkpointed
+from martlayer.operators.materialize import checkpointed, staged_copies_removed
 from martlayer.plans import ads, dwd, dws, explore
 from martlayer.quality import baselines, checks, rules
 from martlayer.quality.runner import CheckPaths, run_check
@@ -84,11 +85,15 @@ def ods_dim_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def ods_first_load(spark: SparkSession, data_dir: str, until: str = BUSINESS_DAY) -> DataFrame:
-    """First load of the order table: one partition per creation day before ``until``."""
+def ods_first_load(spark: SparkSession, data_dir: str, until: str = BUSINESS_DAY,
+                   target: str | None = None, table: str | None = None) -> DataFrame:
+    """First load of the order table: one partition per creation day before ``until``.
+
+    With a ``table`` name, the table and its partitions are registered in the catalog.
+    """
     _prepare(spark)
-    root = new_run_dir(spark, "first_load")
-    return extract.load_first(source_orders(spark, data_dir), f"{root}/ods_order_info", until)
+    return extract.load_first(source_orders(spark, data_dir), target or new_run_dir(spark, "ods_order_info"),
+                              until, table)
 
 
 def ods_increment_extract(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:
@@ -153,30 +158,28 @@ def ods_reload_partition(spark: SparkSession, data_dir: str, dt: str = BUSINESS_
                             "payment_info", dt)
 
 
-def ods_ingest_entry(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:
-    """Load every source table in its normal mode; one summary row per table.
+def source_rows(spark: SparkSession, data_dir: str, source_table: str) -> DataFrame:
+    """A table as the source system holds it: each order's latest version, no load days."""
+    if source_table == "order_info":
+        return source_orders(spark, data_dir)
+    if source_table in extract.DIMENSION_SOURCES:
+        return read_table(spark, data_dir, extract.DIMENSION_SOURCES[source_table])
+    if source_table not in extract.FACT_SOURCES:
+        raise ValueError(f"unknown source table {source_table!r}")
+    return read_table(spark, data_dir, extract.FACT_SOURCES[source_table]).drop("dt").distinct()
+
 
-    Dimensions load in mode ``all``; orders load as the increment of ``dt``;
-    order lines and payments, whose source re-extract is the landing text,
-    load the clean landing lines of ``dt``.
+def ods_ingest_entry(spark: SparkSession, data_dir: str, source_table: str = "order_detail",
+                     mode: str = "first", dt: str = BUSINESS_DAY, until: str = AS_OF,
+                     target: str | None = None, table: str | None = None) -> DataFrame:
+    """Load one named source table in mode ``all``, ``first`` or ``increment``; return the loaded table.
+
+    ``first`` loads every day before ``until``, ``increment`` the day ``dt``. A mode that
+    does not fit the table is refused before anything is read.
     """
     _prepare(spark)
-    root = new_run_dir(spark, "ingest")
-    rows = []
-    for source_table, name in extract.DIMENSION_SOURCES.items():
-        loaded = extract.run_ingest(read_table(spark, data_dir, name), source_table, "all",
-                                    f"{root}/{name}")
-        rows.append((name, "all", None, loaded.count()))
-    loaded = extract.run_ingest(source_orders(spark, data_dir), "order_info", "increment",
-                                f"{root}/ods_order_info", dt=dt)
-    rows.append(("ods_order_info", "increment", dt, loaded.where(F.col("dt") == dt).count()))
-    land = read_table(spark, data_dir, "landing_tsv")
-    for source_table in ("order_detail", "payment_info"):
-        name = f"ods_{source_table}"
-        loaded = reload_partition(spark, f"{root}/{name}", land, source_table, dt)
-        rows.append((name, "increment", dt, loaded.where(F.col("dt") == dt).count()))
-    return spark.createDataFrame(rows, "table_name string, mode string, dt string, "
-                                       "row_count bigint")
+    return extract.run_ingest(source_rows(spark, data_dir, source_table), source_table, mode,
+                              target or new_run_dir(spark, source_table), dt, until, table)
 
 
 class CountsDiffer(RuntimeError):
@@ -214,37 +217,46 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ DWD
 
-def dwd_clean_day(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:
+def dwd_clean_day(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY,
+                  target: str | None = None) -> DataFrame:
     """Clean order × product fact of load day ``dt``, written as that fact partition."""
     _prepare(spark)
-    root = new_run_dir(spark, "dwd_clean_day")
-    return sinks.write_partitions(clean_fact(spark, data_dir, dt), f"{root}/dwd_user_order_clean")
+    with staged_copies_removed(spark):
+        fact = sinks.replace_partition(clean_fact(spark, data_dir, dt),
+                                       target or new_run_dir(spark, "dwd_user_order_clean"), dt)
+    return fact.where(F.col("dt") == dt)
 
 
-def dwd_clean_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def dwd_clean_all(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean fact for every load day in one job, one partition per day."""
     _prepare(spark)
-    root = new_run_dir(spark, "dwd_clean_all")
-    return sinks.write_partitions(clean_fact(spark, data_dir), f"{root}/dwd_user_order_clean")
+    with staged_copies_removed(spark):
+        return sinks.write_partitions(clean_fact(spark, data_dir),
+                                      target or new_run_dir(spark, "dwd_user_order_clean"))
 
 
 # ------------------------------------------------------------------ DWS
 
-def dws_user_day_snapshot(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:
+def dws_user_day_snapshot(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY,
+                          target: str | None = None) -> DataFrame:
     """Per-user snapshot of business day ``dt``, written as that snapshot partition."""
     _prepare(spark)
-    root = new_run_dir(spark, "snapshot")
-    snap = dws.user_day_snapshot(order_rows(spark, data_dir), dt)
-    return sinks.write_partitions(snap, f"{root}/dws_user_day_snapshot")
+    snapshot = dws.user_day_snapshot(order_rows(spark, data_dir), dt)
+    written = sinks.replace_partition(snapshot, target or new_run_dir(spark, "dws_user_day_snapshot"), dt)
+    return written.where(F.col("dt") == dt)
 
 
 def dws_snapshot_backfill(spark: SparkSession, data_dir: str, start: str = BACKFILL_START,
-                          end: str = BUSINESS_DAY) -> DataFrame:
-    """User snapshots of every day from ``start`` to ``end`` in one job."""
+                          end: str = BUSINESS_DAY, target: str | None = None) -> DataFrame:
+    """User snapshots of every day from ``start`` to ``end`` in one job.
+
+    Resumes a stopped backfill: days that ``target`` holds already are not written again.
+    """
     _prepare(spark)
-    root = new_run_dir(spark, "snapshot_backfill")
-    snaps = dws.snapshot_backfill(order_rows(spark, data_dir), start, end)
-    return sinks.write_partitions(snaps, f"{root}/dws_user_day_snapshot")
+    path = target or new_run_dir(spark, "dws_user_day_snapshot")
+    snapshots = dws.snapshot_backfill(order_rows(spark, data_dir), start, end)
+    missing = snapshots.where(~F.col("dt").isin(sorted(sinks.partition_sizes(spark, path))))
+    return sinks.write_partitions(missing, path).where(F.col("dt").between(start, end))
 
 
 def dws_user_order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,12 +313,13 @@ def assert_one_row_per_user(wide: DataFrame) -> None:
         raise AssertionError("wide table has more than one row for a user")
 
 
-def dws_user_topic_wide(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+def dws_user_topic_wide(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                        target: str | None = None) -> DataFrame:
     """One wide row per ordering user, written as the wide table (one row per user asserted)."""
     _prepare(spark)
-    root = new_run_dir(spark, "wide")
-    wide = sinks.overwrite_table(user_topic_wide(spark, stored_fact(spark, data_dir), as_of),
-                                 f"{root}/dws_user_topic_wide")
+    with staged_copies_removed(spark):
+        wide = sinks.overwrite_table(user_topic_wide(spark, stored_fact(spark, data_dir), as_of),
+                                     target or new_run_dir(spark, "dws_user_topic_wide"))
     assert_one_row_per_user(wide)
     return wide
 
@@ -323,22 +336,24 @@ def ads_daily_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     """The daily KPI row for ``as_of``, written to the report table and as text."""
     _prepare(spark)
     root = new_run_dir(spark, "daily_report")
-    rows = checkpointed(order_rows(spark, data_dir), "order-totals")
-    report = ads.daily_report(dws.user_order_metrics(rows, as_of),
-                              dws.user_day_snapshot(rows, dws.shift_day(as_of, -2)), as_of)
-    written = sinks.overwrite_table(report, f"{root}/ads_user_daily_report")
+    with staged_copies_removed(spark):
+        rows = checkpointed(order_rows(spark, data_dir), "order-totals")
+        report = ads.daily_report(dws.user_order_metrics(rows, as_of),
+                                  dws.user_day_snapshot(rows, dws.shift_day(as_of, -2)), as_of)
+        written = sinks.overwrite_table(report, f"{root}/ads_user_daily_report")
     sinks.write_report_text(written, f"{root}/ads_user_daily_report_text")
     return written
 
 
 def ads_report_backfill(spark: SparkSession, data_dir: str, first: str = REPORT_BACKFILL_FIRST,
-                        last: str = AS_OF) -> DataFrame:
+                        last: str = AS_OF, target: str | None = None) -> DataFrame:
     """Daily KPI rows for every as_of from ``first`` to ``last`` in one job."""
     _prepare(spark)
-    root = new_run_dir(spark, "report_backfill")
-    report = ads.report_backfill(*_orders_lines(spark, data_dir), first, last)
-    return sinks.write_partitions(report.withColumn("dt", F.col("stat_date")),
-                                  f"{root}/ads_user_daily_report").drop("dt")
+    with staged_copies_removed(spark):
+        report = ads.report_backfill(*_orders_lines(spark, data_dir), first, last)
+        written = sinks.write_partitions(report.withColumn("dt", F.col("stat_date")),
+                                         target or new_run_dir(spark, "ads_user_daily_report"))
+    return written.where(F.col("dt").between(first, last)).drop("dt")
 
 
 def ads_day_figures_by_offset(spark: SparkSession, data_dir: str, first: str = BACKFILL_START,
@@ -629,5 +644,6 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF)
     wh = Warehouse(new_run_dir(spark, "warehouse"))
     names = ["ods_user_info", "ods_product_info", "ods_brand_info", "ods_category_info",
              "dim_code_value", "ods_order_info", "ods_order_detail", "ods_payment_info"]
-    bootstrap(spark, {n: read_table(spark, data_dir, n) for n in names}, wh)
-    return daily_run(spark, wh, read_table(spark, data_dir, "landing_tsv"), as_of)
+    with staged_copies_removed(spark):
+        bootstrap(spark, {n: read_table(spark, data_dir, n) for n in names}, wh)
+        return daily_run(spark, wh, read_table(spark, data_dir, "landing_tsv"), as_of)

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
 
 
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -20,5 +26,25 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
 
     spark = df.sparkSession
     path = new_run_dir(spark, f"_stages/{name}")
+    if (staged := _staged.get()) is not None:
+        staged.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged_copies_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``checkpointed`` wrote within the block when the block ends.
+
+    For jobs that store their result within the block: a frame that still reads a
+    staged copy must not leave it.
+    """
+    paths: list[str] = []
+    token = _staged.set(paths)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

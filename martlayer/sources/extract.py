@@ -86,8 +86,8 @@ def load_first(source: DataFrame, path: str, until: str, table: str | None = Non
 
 
 def load_increment(source: DataFrame, path: str, dt: str, table: str | None = None) -> DataFrame:
-    """Idempotent daily load: replace partition ``dt`` with the rows created that day."""
-    return sinks.write_partitions(increment_rows(source, dt), path, table=table)
+    """Idempotent daily load: make the rows created on ``dt``, if any, its whole partition."""
+    return sinks.replace_partition(increment_rows(source, dt), path, dt, table=table)
 
 
 def run_ingest(source: DataFrame, source_table: str, mode: str, path: str,

@@ -9,13 +9,11 @@ as an external table and its partitions are recovered after the write.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martlayer.operators.materialize import checkpointed
+from martlayer.operators.materialize import checkpointed, staged_copies_removed
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 SMALL_FILE_BYTES = 128 * 1024 * 1024
@@ -34,10 +32,13 @@ def stored_schema(spark: SparkSession, path: str, partition_column: str = "dt")
     return T.StructType(fields)
 
 
-def register_table(spark: SparkSession, table: str, path: str, partitioned: bool) -> None:
-    """Register ``path`` as an external Parquet table and pick up its partitions."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
-    if partitioned:
+def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
+                   partition_column: str | None = None) -> None:
+    """Register ``path`` as an external Parquet table, if it is not yet, and pick up its partitions."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f"PARTITIONED BY (`{partition_column}`)" if partition_column else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    if partition_column:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
@@ -47,7 +48,7 @@ def overwrite_table(df: DataFrame, path: str, table: str | None = None) -> DataF
     spark = df.sparkSession
     df.write.mode("overwrite").parquet(path)
     if table:
-        register_table(spark, table, path, partitioned=False)
+        register_table(spark, table, path, df.schema)
     return read_back(spark, path, df.schema)
 
 
@@ -63,22 +64,25 @@ def write_partitions(df: DataFrame, path: str, partition_column: str = "dt",
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
     if table:
-        register_table(spark, table, path, partitioned=True)
+        register_table(spark, table, path, df.schema, partition_column)
     return read_back(spark, path, df.schema)
 
 
-def replace_partition(df: DataFrame, path: str, value: str, partition_column: str = "dt") -> DataFrame:
+def replace_partition(df: DataFrame, path: str, value: str, partition_column: str = "dt",
+                      table: str | None = None) -> DataFrame:
     """Make the rows of ``df`` the whole partition ``value``, also when there are none.
 
     Other partitions stay untouched. Returns the table.
     """
     (df.where(F.col(partition_column) == value).drop(partition_column).hint("rebalance")
      .write.mode("overwrite").parquet(f"{path}/{partition_column}={value}"))
+    if table:
+        register_table(df.sparkSession, table, path, df.schema, partition_column)
     return read_back(df.sparkSession, path, df.schema)
 
 
 def partition_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
-    """{partition value: (data files, bytes)} of a ``col=value`` partitioned folder.
+    """{partition value: (data files, bytes)} of a ``col=value`` partitioned folder, if it exists.
 
     Listing is metadata only (Hadoop FileSystem), no data is read.
     """
@@ -87,7 +91,7 @@ def partition_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
     sizes = {}
-    for part in fs.listStatus(root):
+    for part in fs.listStatus(root) if fs.exists(root) else ():
         name = part.getPath().getName()
         if not part.isDirectory() or "=" not in name:
             continue
@@ -117,11 +121,11 @@ def compact_partitions(spark: SparkSession, path: str, partition_column: str = "
     data = spark.read.schema(stored_schema(spark, path, partition_column)).parquet(path)
     picked = data.join(F.broadcast(files), partition_column)
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in data.columns]), F.col("files"))
-    staged = checkpointed(picked.withColumn("_slot", slot))
-    n = max(1, math.ceil(sum(chosen.values())))
-    (staged.repartition(n, partition_column, "_slot").drop("_slot", "files")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+    with staged_copies_removed(spark):
+        staged = checkpointed(picked.withColumn("_slot", slot))
+        (staged.repartition(sum(chosen.values()), partition_column, "_slot").drop("_slot", "files")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_column).parquet(path))
     return sorted(chosen)
 
 
