@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martlayer.operators.materialize import checkpointed, staged_copies_removed
 from martlayer.plans import ads, dwd, dws, explore
+from martlayer.plans.category_sales import category_tree_sales
 from martlayer.quality import baselines, checks, rules
 from martlayer.quality.runner import CheckPaths, run_check
 from martlayer.session import apply_job_conf, new_run_dir
@@ -375,6 +376,13 @@ def ads_segment_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     return ads.segment_report(dws_rfm_segment(spark, data_dir, as_of).withColumnRenamed("m", "total_pay_amount"))
 
 
+def ads_category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of every category at all levels of the tree, each with the categories below it."""
+    _prepare(spark)
+    return category_tree_sales(*_orders_lines(spark, data_dir), read_table(spark, data_dir, "ods_product_info"),
+                               read_table(spark, data_dir, "ods_category_info"))
+
+
 # ------------------------------------------------------------------ exploration
 
 def _orders_lines(spark: SparkSession, data_dir: str):

@@ -248,6 +248,7 @@ def oracle_queries() -> dict[str, str]:
     q["ads_user_retention"] = _with(grain, read_sql("plans", "user_retention", last=BUSINESS_DAY))
     q["ads_segment_report"] = _with(wide + [("wide", read_sql("plans", "user_topic_wide"))],
                                     read_sql("plans", "segment_report"))
+    q["ads_category_tree_sales"] = read_sql("plans", "category_tree_sales")
     q.update(named_statements("plans", "exploration"))
     q.update(named_statements("quality", "rule_statistics", day=BUSINESS_DAY))
     for kind in ("daily", "weekly", "monthly", "last7", "last30"):
@@ -258,7 +259,8 @@ def oracle_queries() -> dict[str, str]:
     for name in ("stream_decode_envelope", "stream_rejects", "stream_dedup"):
         q[name] = _with(checked, topic[name])
     q["stream_events_to_table"] = q["stream_dedup"]
-    for name in ("stream_late_arrivals", "stream_user_day_counters", "stream_order_state_upsert"):
+    for name in ("stream_late_arrivals", "stream_user_day_counters", "stream_order_state_upsert",
+                 "recon_stream_warehouse"):
         q[name] = _with(dedup, topic[name])
     q["stream_day_upsert"] = q["stream_user_day_counters"]
     q["stream_restart_exactly_once"] = q["stream_user_day_counters"]

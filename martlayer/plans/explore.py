@@ -182,3 +182,17 @@ def reconcile_counts(warehouse: dict[str, DataFrame], landing: DataFrame, dt: st
                     F.coalesce("warehouse_count", F.lit(0)).cast("bigint").alias("warehouse_count"),
                     F.coalesce("source_count", F.lit(0)).cast("bigint").alias("source_count"))
             .withColumn("same", F.col("warehouse_count") == F.col("source_count")))
+
+
+def stream_differences(events: DataFrame, orders: DataFrame, first: str, last: str) -> DataFrame:
+    """Orders created from ``first`` to ``last`` that only the event stream or only the order
+    table knows, or whose amounts differ. A missing amount differs from any number."""
+    created = (events.where((F.col("event_type") == "create") & F.to_date("event_time").between(first, last))
+               .groupBy("order_id").agg(F.min_by(F.struct("amount"), F.struct("event_time", "event_id")).alias("e"))
+               .select("order_id", F.lit(True).alias("streamed"), F.col("e.amount").alias("stream_amount")))
+    stored = latest_orders(orders).where(E.text_date("create_time").between(first, last)).select(
+        "order_id", F.lit(True).alias("stored"), F.col("total_amount").alias("warehouse_amount"))
+    difference = (F.when(F.col("stored").isNull(), "not_in_warehouse").when(F.col("streamed").isNull(), "not_in_stream")
+                  .when(~F.coalesce(F.col("stream_amount") == F.col("warehouse_amount"), F.lit(False)), "amount"))
+    return (created.join(stored, "order_id", "full").withColumn("difference", difference)
+            .where("difference IS NOT NULL").select("order_id", "difference", "stream_amount", "warehouse_amount"))

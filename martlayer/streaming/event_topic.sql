@@ -75,3 +75,18 @@ SELECT order_id,
   arg_max(event_time, (event_time, event_id)) FILTER (WHERE event_type = 'pay') AS paid_at,
   arg_max_null(amount, (event_time, event_id)) FILTER (WHERE event_type = 'pay') AS pay_amount
 FROM e GROUP BY order_id
+-- name: recon_stream_warehouse
+SELECT coalesce(s.order_id, w.order_id) AS order_id,
+  CASE WHEN w.order_id IS NULL THEN 'not_in_warehouse' WHEN s.order_id IS NULL THEN 'not_in_stream' ELSE 'amount' END AS difference,
+  s.amount AS stream_amount, w.total_amount AS warehouse_amount
+FROM (
+  SELECT DISTINCT ON (order_id) order_id, amount FROM dedup
+  WHERE event_type = 'create' AND CAST(event_time AS DATE) BETWEEN DATE '2026-10-25' AND DATE '2026-10-31'
+  ORDER BY order_id, event_time, event_id) s
+FULL JOIN (
+  SELECT order_id, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY update_time DESC NULLS LAST, dt DESC) AS version
+    FROM ods_order_info)
+  WHERE version = 1 AND TRY_CAST(substr(create_time, 1, 10) AS DATE) BETWEEN DATE '2026-10-25' AND DATE '2026-10-31') w
+ON s.order_id = w.order_id
+WHERE s.order_id IS NULL OR w.order_id IS NULL OR s.amount IS NULL OR w.total_amount IS NULL OR s.amount <> w.total_amount

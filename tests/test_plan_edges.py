@@ -204,3 +204,11 @@ def test_landing_lines_give_back_awkward_text(spark):
     back = landing.parse_escaped(lines, columns).collect()
     assert {(r["n"], r["a"], r["b"]) for r in back} == set(rows)
     assert all(r["line"].count("\t") == 2 and not set("\r\n") & set(r["line"]) for r in back)
+
+
+def test_category_ancestors_with_a_loop_and_a_missing_parent(spark):
+    from martlayer.plans.category_sales import category_ancestors
+
+    tree = spark.createDataFrame([(1, 0), (2, 1), (3, 2), (4, 5), (5, 4), (6, 99)], "category_id int, parent_id int")
+    assert sorted(tuple(r) for r in category_ancestors(tree).collect()) == [
+        (1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3), (4, 4), (4, 5), (5, 4), (5, 5), (6, 6)]
