@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martlayer.operators.materialize import checkpointed, staged_copies_removed
 from martlayer.plans import ads, dwd, dws, explore
 from martlayer.plans.category_sales import category_tree_sales
+from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run, restate_day
 from martlayer.quality import baselines, checks, rules
 from martlayer.quality.runner import CheckPaths, run_check
 from martlayer.session import apply_job_conf, new_run_dir
@@ -644,14 +645,31 @@ def dq_run_with_history(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------------ daily run
 
+def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the raw tables and the clean fact of every load day."""
+    wh = Warehouse(new_run_dir(spark, "warehouse"))
+    names = [*extract.DIMENSION_SOURCES.values(), *extract.FACT_SOURCES.values()]
+    bootstrap(spark, {n: read_table(spark, data_dir, n) for n in names}, wh)
+    return wh
+
+
 def daily_warehouse_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The T+1 daily run on a warehouse set up from the raw tables; returns the report row."""
-    from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run
+    _prepare(spark)
+    with staged_copies_removed(spark):
+        return daily_run(spark, warehouse_from(spark, data_dir), read_table(spark, data_dir, "landing_tsv"), as_of)
 
+
+def warehouse_restate_day(spark: SparkSession, data_dir: str, dt: str = "2026-10-30",
+                          last: str = BUSINESS_DAY) -> DataFrame:
+    """Replace the earlier day ``dt`` of a warehouse with its corrected re-extract.
+
+    Renews everything that depends on it, up to the reports, whose new rows are returned.
+    """
     _prepare(spark)
-    wh = Warehouse(new_run_dir(spark, "warehouse"))
-    names = ["ods_user_info", "ods_product_info", "ods_brand_info", "ods_category_info",
-             "dim_code_value", "ods_order_info", "ods_order_detail", "ods_payment_info"]
     with staged_copies_removed(spark):
-        bootstrap(spark, {n: read_table(spark, data_dir, n) for n in names}, wh)
-        return daily_run(spark, wh, read_table(spark, data_dir, "landing_tsv"), as_of)
+        wh = warehouse_from(spark, data_dir)
+        fact = wh.read(spark, "dwd_user_order_clean")
+        if first := fact.agg(F.min("dt")).first()[0]:
+            sinks.write_partitions(dws.snapshot_backfill(fact, first, last), wh.path("dws_user_day_snapshot"))
+        return restate_day(spark, wh, read_table(spark, data_dir, "landing_tsv"), dt, last)

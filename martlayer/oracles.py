@@ -188,13 +188,12 @@ def _reloaded(source_table: str, day: str) -> str:
             f"SELECT * FROM ({clean_landing_sql(source_table, day)})")
 
 
-def _daily_run(as_of: str) -> str:
-    y = _day(as_of, -1)
-    report = _report(as_of)
+def after_reload(statement: str, day: str) -> str:
+    """A statement on the order and line tables after ``day`` was loaded again."""
     for t in ("order_info", "order_detail"):
-        report = report.replace(f"ods_{t}", f"reloaded_{t}")
-    ctes = [(f"reloaded_{t}", _reloaded(t, y)) for t in ("order_info", "order_detail")]
-    return _with(ctes, report)
+        statement = statement.replace(f"ods_{t}", f"reloaded_{t}")
+    ctes = [(f"reloaded_{t}", _reloaded(t, day)) for t in ("order_info", "order_detail")]
+    return _with(ctes, statement)
 
 
 def _baseline(kind: str, t: str) -> str:
@@ -225,7 +224,8 @@ def oracle_queries() -> dict[str, str]:
         f"SELECT source_table, dt, file_name, line_no, reason FROM ({_checked_lines(t)}) "
         f"WHERE reason IS NOT NULL" for t in ("order_info", "order_detail", "payment_info"))
     q["ods_reload_partition"] = _reloaded("payment_info", BUSINESS_DAY)
-    q["daily_warehouse_run"] = _daily_run(AS_OF)
+    q["daily_warehouse_run"] = after_reload(_report(AS_OF), BUSINESS_DAY)
+    q["warehouse_restate_day"] = after_reload(_report_backfill(BUSINESS_DAY, AS_OF), _day(BUSINESS_DAY, -1))
     clean = fact_sql()
     q["dwd_clean_all"] = clean
     q["dwd_clean_day"] = f"SELECT * FROM (\n{clean}\n) WHERE dt = '{BUSINESS_DAY}'"

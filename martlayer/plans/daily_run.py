@@ -18,10 +18,13 @@ For run day ``as_of`` (yesterday Y = as_of − 1) the steps are:
 Each finished step leaves a marker under ``_runs/as_of=<as_of>/``; a restart
 skips marked steps. Every step replaces whole partitions or tables, so a step
 cut short is simply run again.
+
+``restate_day`` does the same for an earlier day and renews all that depends on it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,6 @@ from martlayer.plans import ads, dwd, dws, explore
 from martlayer.sources import landing as landing_text
 from martlayer.sources import sinks
 
-STEPS = ("capture", "reload", "reconcile", "clean", "snapshot", "wide", "report")
 RELOADED = ("order_info", "order_detail", "payment_info")
 DIMENSIONS = ("ods_user_info", "ods_product_info", "ods_brand_info", "ods_category_info",
               "dim_code_value")
@@ -53,10 +55,6 @@ class Warehouse:
         return spark.read.schema(sinks.stored_schema(spark, path)).parquet(path)
 
 
-def _marker(wh: Warehouse, as_of: str, step: str) -> str:
-    return f"{wh.root}/_runs/as_of={as_of}/{step}"
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -84,8 +82,57 @@ def bootstrap(spark: SparkSession, tables: dict[str, DataFrame], wh: Warehouse)
     sinks.write_partitions(_fact(spark, wh), wh.path("dwd_user_order_clean"))
 
 
+def run_steps(spark: SparkSession, run: str, steps: dict[str, Callable[[], None]],
+              stop_after: str | None = None) -> bool:
+    """Run the steps that have no marker in the folder ``run`` yet; False if stopped before the end."""
+    for name, work in steps.items():
+        if _exists(spark, f"{run}/{name}"):
+            continue
+        work()
+        spark.range(1).write.mode("overwrite").parquet(f"{run}/{name}")
+        if stop_after == name:
+            return False
+    return True
+
+
+def note_touched_orders(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str, run: str) -> None:
+    """Store the ids of orders that have lines in the old or the new partition ``day``."""
+    old = wh.read(spark, "ods_order_detail").where(F.col("dt") == day).select("order_id")
+    new = landing_text.parse_lines(landing.where(F.col("dt") == day), "order_detail").select("order_id")
+    (old.unionByName(new).where(F.col("order_id").isNotNull()).distinct()
+     .write.mode("overwrite").parquet(f"{run}/touched_orders"))
+
+
+def reload_day(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str, run: str) -> None:
+    """Replace partition ``day`` of the order, line and payment tables with its clean landing lines."""
+    result = landing_text.typed_ingest(landing.where(F.col("dt") == day), tables=RELOADED, max_dirty=None)
+    result.rejects.write.mode("overwrite").parquet(f"{run}/rejects")
+    for table in RELOADED:
+        sinks.replace_partition(result.clean[table], wh.path(f"ods_{table}"), day)
+
+
+def touched_days(spark: SparkSession, wh: Warehouse, day: str, run: str) -> list[str]:
+    """``day`` and the load days of the touched orders."""
+    touched = spark.read.parquet(f"{run}/touched_orders")
+    days = (wh.read(spark, "ods_order_info").join(touched, "order_id", "left_semi")
+            .select("dt").distinct().collect())
+    return sorted({r[0] for r in days} | {day})
+
+
+def renew_fact(spark: SparkSession, wh: Warehouse, days: list[str]) -> None:
+    """Recompute the clean fact of some load days."""
+    sinks.replace_partitions(_fact(spark, wh, days=days), wh.path("dwd_user_order_clean"), days)
+
+
+def renew_wide(spark: SparkSession, wh: Warehouse, as_of: str) -> None:
+    """Rebuild the user wide table. Only the user metrics, which are read twice, are staged."""
+    fact = wh.read(spark, "dwd_user_order_clean")
+    metrics = checkpointed(dws.user_order_metrics(fact, as_of), "user_metrics")
+    sinks.overwrite_table(dws.user_topic_wide(fact, as_of, metrics=metrics), wh.path("dws_user_topic_wide"))
+
+
 def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str,
-              stop_after: str | None = None) -> DataFrame:
+              stop_after: str | None = None) -> DataFrame | None:
     """Run (or resume) the daily run of ``as_of``; return the report row.
 
     ``stop_after`` ends the run after the named step, as an operator stopping
@@ -94,51 +141,15 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
     y = dws.shift_day(as_of, -1)
     run = f"{wh.root}/_runs/as_of={as_of}"
 
-    def step(name, fn):
-        if _exists(spark, _marker(wh, as_of, name)):
-            return False
-        fn()
-        spark.range(1).write.mode("overwrite").parquet(_marker(wh, as_of, name))
-        return stop_after == name
-
-    def capture():
-        old = wh.read(spark, "ods_order_detail").where(F.col("dt") == y).select("order_id")
-        new = landing_text.parse_lines(landing.where(F.col("dt") == y), "order_detail") \
-            .select("order_id")
-        old.unionByName(new).where(F.col("order_id").isNotNull()).distinct() \
-            .write.mode("overwrite").parquet(f"{run}/touched_orders")
-
-    def reload():
-        day = landing.where(F.col("dt") == y)
-        result = landing_text.typed_ingest(day, tables=RELOADED, max_dirty=None)
-        result.rejects.write.mode("overwrite").parquet(f"{run}/rejects")
-        for table in RELOADED:
-            sinks.replace_partition(result.clean[table], wh.path(f"ods_{table}"), y)
-
     def reconcile():
         counts = explore.reconcile_counts(
             {t: wh.read(spark, f"ods_{t}") for t in RELOADED}, landing, y)
         counts.write.mode("overwrite").parquet(f"{run}/recon_counts")
 
-    def clean():
-        touched = spark.read.parquet(f"{run}/touched_orders")
-        days = [r[0] for r in wh.read(spark, "ods_order_info")
-                .join(touched, "order_id", "left_semi").select("dt").distinct().collect()]
-        days = sorted(set(days) | {y})
-        sinks.write_partitions(_fact(spark, wh, days=days), wh.path("dwd_user_order_clean"))
-
     def snapshot():
         fact = wh.read(spark, "dwd_user_order_clean")
         sinks.replace_partition(dws.user_day_snapshot(fact, y), wh.path("dws_user_day_snapshot"), y)
 
-    def wide():
-        # The stored fact is read as it is; only the user metrics, read by the
-        # median step and by the final join, are staged once.
-        fact = wh.read(spark, "dwd_user_order_clean")
-        metrics = checkpointed(dws.user_order_metrics(fact, as_of), "user_metrics")
-        sinks.overwrite_table(dws.user_topic_wide(fact, as_of, metrics=metrics),
-                              wh.path("dws_user_topic_wide"))
-
     def report():
         fact = wh.read(spark, "dwd_user_order_clean")
         before = dws.user_day_snapshot(fact, dws.shift_day(as_of, -2))
@@ -148,8 +159,59 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
         sinks.write_report_text(written.where(F.col("dt") == as_of).drop("dt"),
                                 f"{run}/report_text")
 
-    for name, fn in zip(STEPS, (capture, reload, reconcile, clean, snapshot, wide, report)):
-        if step(name, fn):
-            return None
+    finished = run_steps(spark, run, {
+        "capture": lambda: note_touched_orders(spark, wh, landing, y, run),
+        "reload": lambda: reload_day(spark, wh, landing, y, run),
+        "reconcile": reconcile,
+        "clean": lambda: renew_fact(spark, wh, touched_days(spark, wh, y, run)),
+        "snapshot": snapshot,
+        "wide": lambda: renew_wide(spark, wh, as_of),
+        "report": report}, stop_after)
+    if not finished:
+        return None
     return (wh.read(spark, "ads_user_daily_report").where(F.col("dt") == as_of)
             .select(*ads.REPORT_COLUMNS))
+
+
+def restate_day(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str, last_day: str,
+                stop_after: str | None = None, name: str = "first") -> DataFrame | None:
+    """Replace the loaded day ``day`` with its corrected re-extract and renew what depends on it.
+
+    These are the fact of that day and of the load days of orders whose lines changed, the
+    snapshots from the first of these days to ``last_day``, the wide table and the reports
+    from the day after ``day`` on. Returns the renewed report rows.
+
+    The steps are kept under ``name``: calling again resumes a stopped restatement and changes
+    nothing after a finished one. A second correction of the same day takes another name.
+    """
+    run = f"{wh.root}/_runs/restated={day}/{name}"
+    first_report, last_report = dws.shift_day(day, 1), dws.shift_day(last_day, 1)
+
+    def snapshots():
+        days = business_days_between(touched_days(spark, wh, day, run)[0], last_day)
+        rows = dws.snapshot_backfill(wh.read(spark, "dwd_user_order_clean"), days[0], days[-1])
+        sinks.replace_partitions(rows, wh.path("dws_user_day_snapshot"), days)
+
+    def reports():
+        rows = ads.report_backfill(wh.read(spark, "ods_order_info"), wh.read(spark, "ods_order_detail"),
+                                   first_report, last_report)
+        sinks.write_partitions(rows.withColumn("dt", F.col("stat_date")), wh.path("ads_user_daily_report"))
+
+    finished = run_steps(spark, run, {
+        "capture": lambda: note_touched_orders(spark, wh, landing, day, run),
+        "reload": lambda: reload_day(spark, wh, landing, day, run),
+        "clean": lambda: renew_fact(spark, wh, touched_days(spark, wh, day, run)),
+        "snapshots": snapshots,
+        "wide": lambda: renew_wide(spark, wh, last_report),
+        "reports": reports}, stop_after)
+    if not finished:
+        return None
+    return (wh.read(spark, "ads_user_daily_report")
+            .where(F.col("stat_date").between(first_report, last_report)).select(*ads.REPORT_COLUMNS))
+
+
+def business_days_between(first: str, last: str) -> list[str]:
+    days = [first]
+    while days[-1] < last:
+        days.append(dws.shift_day(days[-1], 1))
+    return days
