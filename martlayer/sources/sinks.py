@@ -9,7 +9,7 @@ as an external table and its partitions are recovered after the write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,14 +83,14 @@ def replace_partition(df: DataFrame, path: str, value: str, partition_column: st
 
 def replace_partitions(df: DataFrame, path: str, values: list[str], partition_column: str = "dt") -> DataFrame:
     """Make the rows of ``df`` the whole partitions ``values``; those without rows become empty."""
-    seen = Observation()
-    rows = df.where(F.col(partition_column).isin(values)).observe(
-        seen, *[F.count_if(F.col(partition_column) == v).alias(v) for v in values])
-    write_partitions(rows, path, partition_column)
-    for value in values:
-        if not seen.get.get(value):
-            replace_partition(df.sparkSession.createDataFrame([], df.schema), path, value, partition_column)
-    return read_back(df.sparkSession, path, df.schema)
+    spark = df.sparkSession
+    with staged_copies_removed(spark):
+        rows = checkpointed(df.where(F.col(partition_column).isin(values)), "partitions")
+        filled = {r[0] for r in rows.select(partition_column).distinct().collect()}
+        write_partitions(rows, path, partition_column)
+    for value in sorted(set(values) - filled):
+        replace_partition(spark.createDataFrame([], df.schema), path, value, partition_column)
+    return read_back(spark, path, df.schema)
 
 
 def partition_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
