@@ -212,7 +212,7 @@ def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "ods_order_detail")
     # Land the table the way many small incremental loads leave it: several
     # files per day partition.
-    lines.repartition(8).write.partitionBy("dt").parquet(path)
+    lines.repartition(spark.sparkContext.defaultParallelism).write.partitionBy("dt").parquet(path)
     sinks.compact_partitions(spark, path)
     return sinks.read_back(spark, path, lines.schema)
 

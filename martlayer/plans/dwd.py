@@ -97,15 +97,15 @@ def line_amounts(lines: DataFrame) -> DataFrame:
     """Order lines with their amount (price × quantity) and load day, ready to join."""
     return lines.select(
         F.col("order_id").alias("l_order_id"), F.col("product_id").alias("l_product_id"),
-        (F.col("product_price") * F.col("product_quantity")).try_cast(AMOUNT)
+        (F.col("product_price") * F.col("product_quantity")).cast(AMOUNT)
         .alias("order_product_amount"), F.col("dt").alias("l_dt"))
 
 
 def order_amounts(line_sum: Column) -> list[Column]:
     """Product total and payable amount of an order from the sum of its lines."""
-    total = line_sum.try_cast(AMOUNT)
+    total = line_sum.cast(AMOUNT)
     payable = total - F.col("discount_amount") + F.col("freight_amount")
-    return [total.alias("order_total_amount"), payable.try_cast(AMOUNT).alias("order_pay_amount")]
+    return [total.alias("order_total_amount"), payable.cast(AMOUNT).alias("order_pay_amount")]
 
 
 def order_totals(orders: DataFrame, lines: DataFrame, dt: str | None = None) -> DataFrame:
