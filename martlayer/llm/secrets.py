@@ -43,8 +43,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
 )
+# A key runs to its END line. Where that is missing, it runs over its header fields and base64
+# lines, whatever quotes or escapes part them; the last line may be short.
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:(?:\s|\\+[nrt])*(?:Proc-Type|DEK-Info):[\w\x20,-]*)*"
+               r"(?:(?:\\+[nrt]|[^A-Za-z0-9/\\.-]){1,40}+[A-Za-z0-9+/]{32,}+={0,2})*+"
+               r"(?:(?:\r?\n|(?:\\+r)?\\+n)[\x20\t\"'>]*[A-Za-z0-9+/]+={0,2}(?=[\"',;\x20\t]*(?:[\r\n\\]|\Z)))?)")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
 )
 RULES = BASE_RULES + MORE_RULES

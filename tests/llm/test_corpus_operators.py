@@ -79,6 +79,25 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[1] == 'é password = "[secret]" and [secret]' and masked[3] is None
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Invented: random letters between the lines of a key file.
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("ABCxyz019+/", k=k)) for k in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    keys = ["\n".join([begin, *lines, end]), "\\n".join([begin, *lines, end]), "\r\n".join([begin, fields, *lines, end]),
+            "\n".join([begin, *lines]), "\n".join([begin, fields, *lines]), "\\n".join([begin, *lines]),
+            "\n".join([begin, *lines[:2], lines[2][:9]]), begin]
+    made = spark.createDataFrame([(k, f"é before\n{key}\n\nText after it.") for k, key in enumerate(keys)]
+                                 + [(len(keys), f"{keys[3]}\n\nBetween.\n{keys[0]}\n{keys[0]}")], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.masked_documents(made).collect()}
+    assert masked.pop(len(keys)) == "[secret]\n\nBetween.\n[secret]\n[secret]"
+    assert masked == {k: "é before\n[secret]\n\nText after it." for k in range(len(keys))}
+    spans = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "private_key"] for r in secrets.secret_spans(made).collect()}
+    assert all(spans[k] == [(9, 9 + len(key))] for k, key in enumerate(keys))
+
+
 def test_languages_of_texts_not_learnt_from(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     found = language_id.predicted(docs.where("doc_id % 3 = 0"), language_id.fit(docs.where("doc_id % 3 != 0")))
