@@ -140,15 +140,15 @@ def known_stretches(docs: DataFrame, length: int) -> DataFrame:
             texts = texts_of(batch)
             rows, first, last, grams, whole = stretches(texts, length)
             ids, keys = (c.take(pa.array(rows)) for c in packed(batch, texts))
-            own = mixed(np.asarray(keys).view(np.uint64) + mixed(first.astype(np.uint64)))
             yield pa.RecordBatch.from_arrays(
                 [ids, keys, pa.array(first, pa.int32()), pa.array(last, pa.int32()),
-                 *[pa.array(x.view(np.int64)) for x in (grams, whole, own)]],
-                names=["doc_id", "text_key", "first", "last", "gram", "whole", "own"])
+                 *[pa.array(x.view(np.int64)) for x in (grams, whole)]],
+                names=["doc_id", "text_key", "first", "last", "gram", "whole"])
 
     found = checkpointed(docs.select("doc_id", "text").mapInArrow(
-        find, f"doc_id {id_type(docs)}, text_key long, first int, last int, gram long, whole long, own long"), "stretches")
-    kinds = found.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min("own").alias("speaker"))
+        find, f"doc_id {id_type(docs)}, text_key long, first int, last int, gram long, whole long"), "stretches")
+    own = F.xxhash64("doc_id", "text_key", "first")
+    kinds = found.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(own).alias("speaker"))
     shared = (kinds.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("kinds"),
                                         F.bool_or(F.col("copies") == 1).alias("open"))
               .where("n > 1"))
@@ -158,7 +158,7 @@ def known_stretches(docs: DataFrame, length: int) -> DataFrame:
     # Of equal stretches one speaks for all when others are compared with them.
     return found.join(states, "whole").select(
         "doc_id", "text_key", "first", "last", "settled",
-        (F.col("open") & (F.col("own") == F.col("speaker"))).alias("named"), "gram", "slices")
+        (F.col("open") & (own == F.col("speaker"))).alias("named"), "gram", "slices")
 
 
 def compared(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:

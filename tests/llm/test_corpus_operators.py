@@ -53,6 +53,15 @@ def test_repeated_passages_go_and_nothing_else(docs, rows):
         assert found[doc_id] == bytes(b for q, b in enumerate(text) if q not in gone)
 
 
+def test_one_of_many_copies_speaks_for_a_passage(spark):
+    draw = random.Random(11)
+    text = " ".join(draw.choice(WORDS) for _ in range(60))
+    made = spark.createDataFrame([(k, text) for k in range(50)] + [(50, text[:150] + " changed " + text[150:])], "doc_id long, text string")
+    known = repeated_passages.known_stretches(made, 40).where("named and settled")
+    speakers = Counter((r.first, r.last) for r in known.where("doc_id < 50").collect())
+    assert speakers and set(speakers.values()) == {1}
+
+
 @pytest.mark.parametrize("words, percent, tile", [(3, 90, 4000), (5, 80, 7)])
 def test_similar_documents_are_grouped(docs, rows, monkeypatch, words, percent, tile):
     monkeypatch.setattr(similarity_join, "TILE_ROWS", tile)
