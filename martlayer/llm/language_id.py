@@ -3,7 +3,9 @@
 Texts become vectors of hashed byte triplets, weighted by TF-IDF and scaled to length
 one. Each language's training vectors are clustered, as one language may hold unlike
 kinds of text, and a text gets the language of the centroid with the highest cosine.
-Texts far from every centroid are rejected.
+Texts whose cosine is too low for their size are rejected. How low that is comes from
+texts kept from training: in a known language they should stay, and where their own
+language is left out they should go.
 """
 
 from __future__ import annotations
@@ -27,7 +29,9 @@ FEATURES = 4096
 CENTROIDS = 4
 SAMPLE_PER_LANGUAGE = 1500
 ROUNDS = 10
-REJECT_SHARE = 0.1
+SIZES = FEATURES.bit_length()  # classes of texts by how many triplets they hold, each up to twice the last
+LOST_SHARE = 0.002  # of the texts in a known language
+FEW_TEXTS = 20
 BLOCK_BYTES = 1 << 20
 UNDETERMINED = "und"
 # ASCII characters other than letters count as spaces.
@@ -39,7 +43,7 @@ class LanguageModel:
     languages: list[str]   # of each centroid
     centroids: np.ndarray  # centroids x features, of length one
     idf: np.ndarray
-    reject_below: np.ndarray  # cosine, for each centroid
+    reject_below: np.ndarray  # cosine, for each centroid and size class
 
 
 def has_letter(text: str | None) -> bool:
@@ -63,8 +67,17 @@ def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def clustered(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of length one by k-means on cosine, and each vector's cosine to its own.
+def size_classes(counts: np.ndarray) -> np.ndarray:
+    return np.log2(1 + np.count_nonzero(counts, axis=1)).astype(int)
+
+
+def beginnings(text: str) -> list[str]:
+    """The text and shorter beginnings of it, as texts of every size are to be judged."""
+    return [text[:n] for n in (16 << k for k in range(8)) if n < len(text)] + [text]
+
+
+def clustered(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Centroids of length one by k-means on cosine.
 
     The first is the mean; each next one starts at the vector worst served so far.
     """
@@ -77,7 +90,29 @@ def clustered(vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         centroids = np.vstack([vectors[own == c].mean(axis=0) if (own == c).any() else centroids[c]
                                for c in range(len(centroids))])
         centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
-    return centroids, (vectors @ centroids.T).max(axis=1)
+    return centroids
+
+
+def thresholds(scores: pd.DataFrame, language: str) -> np.ndarray:
+    """For each size class, the cosine below which a text is not in the language it is nearest to.
+
+    It lies between the texts in that language and those in others, and below the
+    former where the two overlap. The fewer texts tell, the lower it is.
+    """
+    own, low = scores[scores["lang"] == language], np.zeros(SIZES)
+    for size in range(SIZES):
+        here = own[own["size"] == size]
+        known, foreign = here["score"][here["known"]], here["score"][~here["known"]]
+        if len(known):
+            least = np.quantile(known, LOST_SHARE) * len(known) / (len(known) + FEW_TEXTS)
+            low[size] = min(least, (least + np.quantile(foreign, 0.99)) / 2) if len(foreign) else least / 2
+        if size and len(known) < FEW_TEXTS:
+            low[size] = max(low[size - 1:size + 1])
+    return low
+
+
+def stacked(centroids: pd.Series) -> np.ndarray:
+    return np.array(centroids.tolist(), np.float32).reshape(-1, FEATURES)
 
 
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -89,7 +124,8 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     rates = usable.groupBy("lang").agg((per_language / F.count("*")).alias("rate"))
     drawn = F.xxhash64("text") / 2.0 ** 64 + 0.5
-    sample = checkpointed(usable.join(rates, "lang").where(drawn < F.col("rate")).select("lang", "text"), "language-sample")
+    sample = checkpointed(usable.join(rates, "lang").where(drawn < F.col("rate")).select(
+        "lang", "text", (F.crc32(F.col("text").cast("binary")) % 4 == 0).alias("held_out")), "language-sample")
 
     def frequencies(group: pd.DataFrame) -> pd.DataFrame:
         held = np.zeros(FEATURES)
@@ -102,14 +138,40 @@ def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Languag
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         vectors = weighted(triplet_counts(group["text"].tolist()), idf)
-        found, near = clustered(vectors, min(CENTROIDS, len(group)))
-        low = REJECT_SHARE * float(np.quantile(near, 0.01))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found), "low": low})
+        found = [(trial, c) for trial, rows in ((False, vectors), (True, vectors[~group["held_out"].to_numpy()]))
+                 if len(rows) for c in clustered(rows, min(CENTROIDS, len(rows)))]
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "trial": [t for t, _ in found], "centroid": [c for _, c in found]})
 
-    rows = (sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, low double")
+    rows = (sample.groupBy("lang").applyInPandas(centroids, "lang string, trial boolean, centroid array<float>")
             .toPandas().sort_values("lang", kind="stable"))
-    return LanguageModel(rows["lang"].tolist(), np.array(rows["centroid"].tolist(), np.float32).reshape(-1, FEATURES),
-                         idf, rows["low"].to_numpy())
+    rows["trial"] = rows["trial"].astype(bool)
+    trial, rows = rows[rows["trial"]], rows[~rows["trial"]]
+    tried, languages = stacked(trial["centroid"]), trial["lang"].to_numpy()
+
+    def score(groups: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each text held out, against its own language and as if that had not been learnt."""
+        for group in groups:
+            for start in range(0, len(group), 50):
+                texts = [(lang, t) for lang, text in zip(group["lang"][start:start + 50], group["text"][start:start + 50])
+                         for t in beginnings(text) if has_letter(t)]
+                if not texts:
+                    continue
+                counts = triplet_counts([t for _, t in texts])
+                near, own = weighted(counts, idf) @ tried.T, np.array([lang for lang, _ in texts], object)[:, None] == languages
+                for known, those in ((True, own), (False, ~own)):
+                    cosines = np.where(those, near, -1)
+                    told = those.any(axis=1)
+                    yield pd.DataFrame({"lang": languages[cosines.argmax(axis=1)], "known": known, "size": size_classes(counts),
+                                        "score": cosines.max(axis=1).astype(float)})[told]
+
+    scores = pd.DataFrame({"lang": [], "known": [], "size": [], "score": []})
+    if len(tried):
+        scores = sample.where("held_out").select("lang", "text").mapInPandas(
+            score, "lang string, known boolean, size int, score double").toPandas()
+    scores["known"] = scores["known"].astype(bool)
+    low = {lang: thresholds(scores, lang) for lang in rows["lang"].unique()}
+    return LanguageModel(rows["lang"].tolist(), stacked(rows["centroid"]), idf,
+                         np.array([low[lang] for lang in rows["lang"]]).reshape(-1, SIZES))
 
 
 def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -129,9 +191,10 @@ def predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best, score, low = np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts))
             for rows in np.array_split(np.flatnonzero(readable), len(texts) // 500 + 1):
                 if len(rows):
-                    near = weighted(triplet_counts([texts[r] for r in rows]), model.idf) @ model.centroids.T
+                    counts = triplet_counts([texts[r] for r in rows])
+                    near = weighted(counts, model.idf) @ model.centroids.T
                     best[rows], score[rows] = near.argmax(axis=1), near.max(axis=1).clip(0, 1)
-                    low[rows] = model.reject_below[best[rows]]
+                    low[rows] = model.reject_below[best[rows], size_classes(counts)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names[best], pa.string()), pa.array(score), pa.array(score < low)],
                 names=[*batch.schema.names, *added])

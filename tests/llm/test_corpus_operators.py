@@ -116,6 +116,22 @@ def test_languages_of_texts_not_learnt_from(spark, data_root):
     assert {tuple(r)[2:] for r in language_id.predicted(empty, model).collect()} == {("und", 0.0, True)}
 
 
+def test_texts_in_unlearnt_languages_go(spark, data_root):
+    # Sentences made up for the test.
+    foreign = ["De kinderen spelen in de tuin terwijl hun moeder in de keuken een taart bakt voor het feest van morgen. Het weer "
+               "is vandaag niet zo mooi, maar volgens de krant wordt het in het weekend weer warm en droog.",
+               "I bambini giocano nel giardino mentre la loro madre prepara in cucina una torta per la festa di domani. Oggi il "
+               "tempo non è molto bello, ma secondo il giornale nel fine settimana tornerà il sole.",
+               "Dzieci bawią się w ogrodzie, a ich matka piecze w kuchni ciasto na jutrzejsze przyjęcie. Dzisiaj pogoda nie jest "
+               "zbyt ładna, ale według gazety w weekend znowu będzie ciepło i sucho."]
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language_id.fit(docs.where("doc_id % 3 != 0"))
+    made = spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string")
+    assert [r.rejected for r in language_id.predicted(made, model).collect()] == [True] * 3
+    clean = language_id.predicted(docs.where("doc_id % 3 = 0"), model)
+    assert clean.where("rejected").count() <= 0.01 * clean.count()
+
+
 def test_sources_meet_their_targets(docs, rows):
     sized = mixing.sized_documents(docs)
     plan = mixing.training_plan(sized, sized).collect()
