@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlayer.llm.language_id import fit, predicted
-from martlayer.llm.mixing import mixed_documents
+from martlayer.llm.mixing import in_stored_order, mixed_documents
 from martlayer.llm.piece_encoding import encoded_documents, read_model
 from martlayer.llm.secrets import masked_documents
 from martlayer.llm.similarity_join import without_near_copies
@@ -40,9 +40,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, with a digest of the text that they decode to."""
-    return encoded_documents(docs, read_model()).select(
-        "doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    """Token ids of every text, with its position in training and a digest of the text that they decode to."""
+    placed = in_stored_order(docs).select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    return encoded_documents(placed, read_model()).select(
+        "doc_id.doc_id", "doc_id.position", F.size("ids").alias("n_tokens"), "ids", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -134,6 +134,21 @@ def mixed_documents(docs: DataFrame, **mix) -> DataFrame:
             .orderBy("position").select("row.*"))
 
 
+def in_stored_order(stored: DataFrame) -> DataFrame:
+    """Add ``position``, the place from 0 on at which each row of a sorted table was written.
+
+    Readers get a table's files in any order, but a sorted table's files are numbered in
+    its order. ``stored`` is read from files.
+    """
+    rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # File numbers get longer after part-99999.
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("_file").agg(F.count("*").alias("_rows"))
+             .select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    return (rows.join(F.broadcast(files), "_file").withColumn("position", F.col("_before") + F.col("_row"))
+            .drop("_file", "_row", "_before"))
+
+
 def mix_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document: size, source size and target, words taken,
     and the training position of its first copy (null where none is taken)."""

@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from martlayer.llm import (language_id, licenses, mixing, piece_encoding, repeated_passages, secrets,
                            similarity_join, transcripts, vector_links)
 
@@ -145,6 +146,21 @@ def test_sources_meet_their_targets(docs, rows):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_training_order_outlasts_storage(spark, docs, tmp_path):
+    mixed = mixing.mixed_documents(docs.where("text is not null"))
+    mixed.write.option("maxRecordsPerFile", 7).parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.token_ids(spark, stored, "").orderBy("position").collect()
+    assert [r.position for r in tokens] == list(range(mixed.count())) and len(stored.inputFiles()) > 7
+    sized = mixing.sized_documents(docs)
+    due = {r.row.doc_id: r.positions for r in mixing.training_plan(sized, sized).collect()}
+    seen, order = Counter(), []
+    for r in tokens:
+        order.append(due[r.doc_id][seen[r.doc_id]])
+        seen[r.doc_id] += 1
+    assert order == sorted(order)
+
+
 def test_vectors_link_by_exact_cosine(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 32))
