@@ -118,13 +118,13 @@ def stacked(centroids: pd.Series) -> np.ndarray:
 def fit(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; those without either do not count.
 
-    About ``per_language`` texts of each language are used, drawn by a hash of the text,
-    so that memory does not grow with the corpus.
+    About ``per_language`` different texts of each language are used, drawn by a hash of the
+    text, so that memory does not grow with the corpus. Copies count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rates = usable.groupBy("lang").agg((per_language / F.count("*")).alias("rate"))
+    rates = usable.groupBy("lang").agg((per_language / F.approx_count_distinct(F.xxhash64("text"))).alias("rate"))
     drawn = F.xxhash64("text") / 2.0 ** 64 + 0.5
-    sample = checkpointed(usable.join(rates, "lang").where(drawn < F.col("rate")).select(
+    sample = checkpointed(usable.join(rates, "lang").where(drawn < F.col("rate")).select("lang", "text").distinct().select(
         "lang", "text", (F.crc32(F.col("text").cast("binary")) % 4 == 0).alias("held_out")), "language-sample")
 
     def frequencies(group: pd.DataFrame) -> pd.DataFrame:

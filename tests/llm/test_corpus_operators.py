@@ -117,6 +117,13 @@ def test_languages_of_texts_not_learnt_from(spark, data_root):
     assert {tuple(r)[2:] for r in language_id.predicted(empty, model).collect()} == {("und", 0.0, True)}
 
 
+def test_copies_of_a_text_teach_once(spark, rows):
+    texts = sorted({t for _, t, _ in rows if t})
+    once = language_id.fit(spark.createDataFrame([("xx", t) for t in texts], "lang string, text string"))
+    often = language_id.fit(spark.createDataFrame([("xx", t) for t in texts + texts[-1:] * 300], "lang string, text string"))
+    assert np.allclose(once.idf, often.idf)
+
+
 def test_texts_in_unlearnt_languages_go(spark, data_root):
     # Sentences made up for the test.
     foreign = ["De kinderen spelen in de tuin terwijl hun moeder in de keuken een taart bakt voor het feest van morgen. Het weer "
