@@ -30,7 +30,24 @@ NOTICES = [
 # Spellings that mean the same, in canonical form (words between single spaces).
 SAME = [("licence", "license"), ("licenced", "licensed"), ("sub license", "sublicense"), ("sublicence", "sublicense"),
         ("non infringement", "noninfringement"), ("version 2 0", "2 0"), ("v2 0", "2 0"),
-        ("version 3", "3"), ("v3", "3"), ("copyright owner", "copyright holder"), ("copyright owners", "copyright holders")]
+        ("version 3", "3"), ("v3", "3"), ("https", "http"), ("copyright owner", "copyright holder"), ("copyright owners", "copyright holders")]
+
+# Lines that begin so go on with a sentence of a licence; others with "copyright" name an owner.
+SENTENCE = r"^ copyright (notice|license|holder|holders|owner|owners|law|laws|and|or|on|interest|treaty|disclaimer|permission|statement) "
+
+# What may differ between whole texts of one licence: titles, addresses, list numbers and names of owners.
+TITLE = (r"^((the|mit|isc|expat|apache|bsd|gnu|mozilla|artistic|lesser|library|affero|general|free|documentation|public|license|"
+         r"licenses|version|simplified|revised|modified|new|clause|[0-9]+|january|february|march|june|november|"
+         r"http www apache org|creative commons legal code|cc0|universal|all rights reserved)( |$))+")
+VARIED = [(r"(51 franklin st(reet)? fifth floor|59 temple place( suite 330)?|675 mass ave) (boston|cambridge) ma [0-9]{5}( [0-9]{4})?( usa)? ?", ""),
+          (TITLE, ""),  # after the addresses, as it takes numbers too
+          (r"\b[1-4a-d] (redistributions (of|in)|neither the name) ", "$1 "),
+          (r"neither the names? of .{1,200}? nor the names", "neither the name of the owner nor the names"),
+          (r"provided by .{1,200}? as is ", "provided by the owner as is "),
+          (r"in no event shall .{1,200}? be liable", "in no event shall the owner be liable"),
+          (r"modify and or distribute", "modify and distribute"), (r"  +", " ")]
+# Texts often stop here, without the advice on how to apply the licence.
+LAST_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def canonical_line(line: Column) -> Column:
@@ -38,7 +55,16 @@ def canonical_line(line: Column) -> Column:
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for old, new in SAME:
         words = F.replace(words, F.lit(f" {old} "), F.lit(f" {new} "))
-    return F.when(words.startswith(" copyright ") | F.ltrim(line).startswith("©"), "").otherwise(F.trim(words))
+    return F.when((words.startswith(" copyright ") & ~words.rlike(SENTENCE)) | F.ltrim(line).startswith("©"), "").otherwise(F.trim(words))
+
+
+def canonical_text(lines: Column) -> Column:
+    """The whole text from its canonical lines, without what differs between texts of one licence."""
+    plain = text = F.array_join(lines, " ")
+    for varied, same in VARIED:
+        text = F.regexp_replace(text, varied, same)
+    # Licences permit something; other texts need not be searched.
+    return F.when(plain.contains("permi"), F.trim(text)).otherwise(plain)
 
 
 def digests(text: Column) -> Column:
@@ -46,12 +72,13 @@ def digests(text: Column) -> Column:
     lines = F.filter(F.transform(F.split(text, "\n"), canonical_line), lambda x: x != "")
     # Bound once by the outer transform, so that the lines are brought to form once.
     return F.flatten(F.transform(F.array(lines), lambda found: F.transform(
-        F.concat(F.array(F.array_join(found, " ")), found), lambda x: F.sha2(x.cast("binary"), 256))))
+        F.concat(F.array(canonical_text(found)), found), lambda x: F.sha2(x.cast("binary"), 256))))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license`` and ``text`` of the licences and notices that come with the library."""
     texts = [(f.stem, f.read_text(encoding="utf-8")) for f in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    texts += [(name, text[:text.index(LAST_TERMS) + len(LAST_TERMS)]) for name, text in texts if LAST_TERMS in text]
     return spark.createDataFrame(NOTICES + texts, "license string, text string")
 
 

@@ -191,6 +191,22 @@ def test_licences_in_other_spelling(spark):
     assert found == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_whole_licences_are_known(spark):
+    folder = licenses.Path(licenses.__file__).parent / "license_texts"
+    text = {f.stem: f.read_text() for f in folder.glob("*.txt")}
+    made = {name: t for name, t in text.items()}
+    # Owners and titles are made up for the test.
+    made |= {"MIT 2": text["MIT"].replace("MIT License", "The MIT License (MIT)", 1), "MIT 3": text["MIT"].replace("MIT License", "", 1),
+             "Apache-2.0 2": text["Apache-2.0"].split("APPENDIX")[0],
+             "BSD-3-Clause 2": "BSD 3-Clause License\n" + text["BSD-3-Clause"].replace("the University", "Some Company").replace(
+                 "THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT OWNER OR").replace("1. ", "* "),
+             "GPL-2.0 2": text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                                                  "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")}
+    docs = spark.createDataFrame(list(made.items()), "doc_id string, text string")
+    found = {(r.doc_id, r.license) for r in licenses.license_matches(docs, licenses.known_licenses(spark)).where("whole_text").collect()}
+    assert found == {(name, name.split()[0]) for name in made} and {"Apache-2.0", "BSD-2-Clause", "GPL-3.0", "MPL-2.0"} <= set(text)
+
+
 def test_roles_without_markers(spark):
     # Invented chat turns.
     chat = "User: how are you?\n\nBot: fine, thanks.\nAnd you?\n\nUser: well."
