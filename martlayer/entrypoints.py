@@ -19,10 +19,12 @@ from martlayer.operators.materialize import checkpointed, staged_copies_removed
 from martlayer.plans import ads, dwd, dws, explore
 from martlayer.plans.category_sales import category_tree_sales
 from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run, restate_day
+from martlayer.plans.first_build import build_warehouse
 from martlayer.quality import baselines, checks, rules
 from martlayer.quality.runner import CheckPaths, run_check
 from martlayer.session import apply_job_conf, new_run_dir
 from martlayer.sources import extract, landing, sinks
+from martlayer.sources.layers import Layers
 from martlayer.sources.schemas import ORDER_INFO
 from martlayer.sources.tables import read_table, read_tables
 
@@ -88,10 +90,10 @@ def ods_dim_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ods_first_load(spark: SparkSession, data_dir: str, until: str = BUSINESS_DAY,
-                   target: str | None = None, table: str | None = None) -> DataFrame:
+                   target: str | None = None, table: str = "ods_order_info") -> DataFrame:
     """First load of the order table: one partition per creation day before ``until``.
 
-    With a ``table`` name, the table and its partitions are registered in the catalog.
+    The table and its partitions are registered in the catalog as ``table``.
     """
     _prepare(spark)
     return extract.load_first(source_orders(spark, data_dir), target or new_run_dir(spark, "ods_order_info"),
@@ -140,24 +142,26 @@ def ods_typed_ingest_dirty_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_partition(spark: SparkSession, table_path: str, landing_df: DataFrame,
-                     source_table: str, dt: str) -> DataFrame:
+                     source_table: str, dt: str, table: str | None = None) -> DataFrame:
     """Replace partition ``dt`` of an ODS table with the clean landing lines of that day.
 
-    Lines that fail their types are left out; a re-extract has no dirty limit.
+    Lines that fail their types are left out; a re-extract has no dirty limit. With a
+    ``table`` name, the table's partitions are registered in the catalog.
     """
     day = landing_df.where(F.col("dt") == dt)
     result = landing.typed_ingest(day, tables=(source_table,), max_dirty=None)
-    return sinks.replace_partition(result.clean[source_table], table_path, dt)
+    return sinks.replace_partition(result.clean[source_table], table_path, dt, table=table)
 
 
-def ods_reload_partition(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY) -> DataFrame:
-    """T+1 reload of the payment table's day ``dt`` from the landing re-extract."""
+def ods_reload_partition(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY,
+                         table: str = "ods_payment_info") -> DataFrame:
+    """T+1 reload of the payment table's day ``dt`` from the landing re-extract, registered as ``table``."""
     _prepare(spark)
     root = new_run_dir(spark, "reload_partition")
     path = f"{root}/ods_payment_info"
     sinks.write_partitions(read_table(spark, data_dir, "ods_payment_info"), path)
     return reload_partition(spark, path, read_table(spark, data_dir, "landing_tsv"),
-                            "payment_info", dt)
+                            "payment_info", dt, table)
 
 
 def source_rows(spark: SparkSession, data_dir: str, source_table: str) -> DataFrame:
@@ -192,7 +196,8 @@ def recon_counts(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY,
                  must_agree: bool = False) -> DataFrame:
     """Row counts of day ``dt`` per table, warehouse load vs source extract, kept as a report.
 
-    With ``must_agree``, the run fails after writing the report when any table differs.
+    With ``must_agree``, as from the command line, the run fails after writing the report
+    when any table differs.
     """
     _prepare(spark)
     wh = {t: read_table(spark, data_dir, f"ods_{t}")
@@ -643,6 +648,23 @@ def dq_run_with_history(spark: SparkSession, data_dir: str,
                                       errors=f"{root}/errors"))
 
 
+# ------------------------------------------------------------------ whole warehouse
+
+def warehouse_first_build(spark: SparkSession, data_dir: str, as_of: str = AS_OF, target: str | None = None,
+                          prefix: str | None = None) -> DataFrame:
+    """Build the whole warehouse from nothing and list what its layers in the catalog then hold.
+
+    Tables lie below ``target`` in the schemas ``<prefix>ods`` to ``<prefix>ads``. By default
+    both are new. Given again, the same warehouse is built anew.
+    """
+    _prepare(spark)
+    root = target or new_run_dir(spark, "layers")
+    layers = Layers(spark, root, f"built_{root[-12:]}_" if prefix is None else prefix)
+    sources = {n: source_rows(spark, data_dir, n) for n in (*extract.DIMENSION_SOURCES, *extract.FACT_SOURCES)}
+    with staged_copies_removed(spark):
+        return build_warehouse(layers, sources, as_of)
+
+
 # ------------------------------------------------------------------ daily run
 
 def warehouse_from(spark: SparkSession, data_dir: str) -> Warehouse:

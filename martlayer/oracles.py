@@ -196,6 +196,21 @@ def after_reload(statement: str, day: str) -> str:
     return _with(ctes, statement)
 
 
+def _first_build(as_of: str) -> str:
+    """What the layers hold after the warehouse is built from its sources."""
+    loads = named_statements("sources", "ods_loads", day=BUSINESS_DAY, next_day=as_of, until=as_of)
+    valid = loads["ods_first_load"].split("rn = 1", 1)[1]
+    ctes = [("loaded_order_info", loads["ods_first_load"])]
+    for t in ("order_detail", "payment_info"):
+        ctes.append((f"loaded_{t}", f"SELECT DISTINCT * EXCLUDE (dt), substr(create_time, 1, 10) AS dt "
+                                    f"FROM ods_{t} WHERE true {valid}"))
+    upper = [("fact", fact_sql()), ("days", "SELECT DISTINCT dt AS d FROM ods_order_info"), ("snap", read_sql(
+        "plans", "user_day_snapshot", start="2026-09-01", end=_day(as_of, -1)))]
+    for t in ("order_info", "order_detail"):
+        upper = [(n, s.replace(f"ods_{t}", f"loaded_{t}")) for n, s in upper]
+    return _with(ctes + upper, read_sql("plans", "layer_contents"))
+
+
 def _baseline(kind: str, t: str) -> str:
     day = t[:10]
     d = _dt.date.fromisoformat(day)
@@ -225,6 +240,7 @@ def oracle_queries() -> dict[str, str]:
         f"WHERE reason IS NOT NULL" for t in ("order_info", "order_detail", "payment_info"))
     q["ods_reload_partition"] = _reloaded("payment_info", BUSINESS_DAY)
     q["daily_warehouse_run"] = after_reload(_report(AS_OF), BUSINESS_DAY)
+    q["warehouse_first_build"] = _first_build(AS_OF)
     q["warehouse_restate_day"] = after_reload(_report_backfill(BUSINESS_DAY, AS_OF), _day(BUSINESS_DAY, -1))
     clean = fact_sql()
     q["dwd_clean_all"] = clean

@@ -34,7 +34,16 @@ def stored_schema(spark: SparkSession, path: str, partition_column: str = "dt")
 
 def register_table(spark: SparkSession, table: str, path: str, schema: T.StructType,
                    partition_column: str | None = None) -> None:
-    """Register ``path`` as an external Parquet table, if it is not yet, and pick up its partitions."""
+    """Register ``path`` as an external Parquet table, if it is not yet, and pick up its partitions.
+
+    A name that stood for another folder now stands for this one; that folder's files stay.
+    """
+    if spark.catalog.tableExists(table):
+        known = dict(spark.sql(f"DESCRIBE EXTENDED {table}").select("col_name", "data_type").collect())
+        if known["Location"].split(":")[-1].replace("//", "/") != path.split(":")[-1].replace("//", "/"):
+            if known["Type"] != "EXTERNAL":
+                raise ValueError(f"{table} is a table with files of its own in {known['Location']}")
+            spark.sql(f"DROP TABLE {table}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f"PARTITIONED BY (`{partition_column}`)" if partition_column else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {parts} LOCATION '{path}'")
