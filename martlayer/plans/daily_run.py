@@ -2,8 +2,8 @@
 
 For run day ``as_of`` (yesterday Y = as_of − 1) the steps are:
 
-1. ``capture``  – note the order ids whose lines change with today's reload
-                  (old and new lines of Y), before anything is replaced;
+1. ``capture``  – note the orders that today's reload brings or whose lines it
+                  changes, and what they counted until then, before anything is replaced;
 2. ``reload``   – replace partition Y of the order, line and payment tables
                   with the clean lines of the source re-extract (landing text);
                   dirty lines are left out and written with their reason;
@@ -11,7 +11,8 @@ For run day ``as_of`` (yesterday Y = as_of − 1) the steps are:
                   comparison (a difference is reported, the run goes on);
 4. ``clean``    – recompute the clean fact partitions touched by the reload:
                   Y and the load days of orders whose lines changed;
-5. ``snapshot`` – write the user snapshot partition Y;
+5. ``snapshot`` – write the user snapshot partition Y, from the users' totals of the day
+                  before and the noted orders (``plans.user_totals``);
 6. ``wide``     – rebuild the user wide table;
 7. ``report``   – write the KPI report row (table and text file).
 
@@ -26,12 +27,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlayer.operators.materialize import checkpointed
-from martlayer.plans import ads, dwd, dws, explore
+from martlayer.plans import ads, dwd, dws, explore, user_totals
 from martlayer.sources import landing as landing_text
 from martlayer.sources import sinks
 
@@ -96,11 +98,32 @@ def run_steps(spark: SparkSession, run: str, steps: dict[str, Callable[[], None]
 
 
 def note_touched_orders(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str, run: str) -> None:
-    """Store the ids of orders that have lines in the old or the new partition ``day``."""
-    old = wh.read(spark, "ods_order_detail").where(F.col("dt") == day).select("order_id")
-    new = landing_text.parse_lines(landing.where(F.col("dt") == day), "order_detail").select("order_id")
-    (old.unionByName(new).where(F.col("order_id").isNotNull()).distinct()
+    """Store the ids of orders that ``day`` loads, or that have lines in its old or new partition.
+
+    ``created`` is the order's creation day, '' if unknown, and ``lines_changed`` tells whether lines
+    are among the changes. What the clean fact said of these orders before ``day`` is kept as well.
+    """
+    new = landing.where(F.col("dt") == day)
+    parts = [(wh.read(spark, "ods_order_detail").where(F.col("dt") == day), True),
+             (landing_text.parse_lines(new, "order_detail"), True), (landing_text.parse_lines(new, "order_info"), False)]
+    created = F.when(F.col("create_time").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} "), F.substring("create_time", 1, 10))
+    ids = [rows.select("order_id", F.coalesce(created, F.lit("")).alias("created"), F.lit(lines).alias("lines_changed"))
+           for rows, lines in parts]
+    (reduce(DataFrame.unionByName, ids).where("order_id IS NOT NULL").groupBy("order_id")
+     .agg(F.min("created").alias("created"), F.bool_or("lines_changed").alias("lines_changed"))
      .write.mode("overwrite").parquet(f"{run}/touched_orders"))
+    touched_grain(spark, wh, dws.shift_day(day, -1), run).write.mode("overwrite").parquet(f"{run}/counted_before")
+
+
+def touched_grain(spark: SparkSession, wh: Warehouse, up_to: str, run: str) -> DataFrame:
+    """Order grain of the touched orders; no load day before their creation is read."""
+    touched = spark.read.parquet(f"{run}/touched_orders")
+    fact = wh.read(spark, "dwd_user_order_clean").where(F.col("dt") >= _first_created(touched))
+    return dws.order_grain(fact.join(touched, "order_id", "left_semi"), up_to)
+
+
+def _first_created(touched: DataFrame) -> str:
+    return touched.agg(F.min("created")).first()[0] or ""
 
 
 def reload_day(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str, run: str) -> None:
@@ -112,9 +135,9 @@ def reload_day(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str,
 
 
 def touched_days(spark: SparkSession, wh: Warehouse, day: str, run: str) -> list[str]:
-    """``day`` and the load days of the touched orders."""
-    touched = spark.read.parquet(f"{run}/touched_orders")
-    days = (wh.read(spark, "ods_order_info").join(touched, "order_id", "left_semi")
+    """``day`` and the load days of the orders whose lines changed."""
+    touched = spark.read.parquet(f"{run}/touched_orders").where("lines_changed")
+    days = (wh.read(spark, "ods_order_info").where(F.col("dt") >= _first_created(touched)).join(touched, "order_id", "left_semi")
             .select("dt").distinct().collect())
     return sorted({r[0] for r in days} | {day})
 
@@ -124,6 +147,23 @@ def renew_fact(spark: SparkSession, wh: Warehouse, days: list[str]) -> None:
     sinks.replace_partitions(_fact(spark, wh, days=days), wh.path("dwd_user_order_clean"), days)
 
 
+def renew_snapshot(spark: SparkSession, wh: Warehouse, day: str, run: str) -> None:
+    """Write the snapshot of ``day`` from the totals of the day before.
+
+    Only where these are missing, as on the first run, the whole fact is summed up.
+    """
+    fact, path = wh.read(spark, "dwd_user_order_clean"), wh.path("dws_user_totals")
+    before = dws.shift_day(day, -1)
+    if before in sinks.partition_sizes(spark, path):
+        totals = user_totals.carried_totals(
+            wh.read(spark, "dws_user_totals").where(F.col("dt") == before), spark.read.parquet(f"{run}/counted_before"),
+            touched_grain(spark, wh, day, run), day)
+    else:
+        totals = user_totals.user_totals(fact, day)
+    totals = sinks.replace_partition(totals, path, day).where(F.col("dt") == day)
+    sinks.replace_partition(user_totals.snapshot_from_totals(totals, fact, day), wh.path("dws_user_day_snapshot"), day)
+
+
 def renew_wide(spark: SparkSession, wh: Warehouse, as_of: str) -> None:
     """Rebuild the user wide table. Only the user metrics, which are read twice, are staged."""
     fact = wh.read(spark, "dwd_user_order_clean")
@@ -146,13 +186,9 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
             {t: wh.read(spark, f"ods_{t}") for t in RELOADED}, landing, y)
         counts.write.mode("overwrite").parquet(f"{run}/recon_counts")
 
-    def snapshot():
-        fact = wh.read(spark, "dwd_user_order_clean")
-        sinks.replace_partition(dws.user_day_snapshot(fact, y), wh.path("dws_user_day_snapshot"), y)
-
     def report():
-        fact = wh.read(spark, "dwd_user_order_clean")
-        before = dws.user_day_snapshot(fact, dws.shift_day(as_of, -2))
+        day = dws.shift_day(as_of, -2)
+        before = dws.user_day_snapshot(user_totals.recent_loads(wh.read(spark, "dwd_user_order_clean"), day), day)
         row = ads.daily_report(wh.read(spark, "dws_user_topic_wide"), before, as_of)
         written = sinks.write_partitions(row.withColumn("dt", F.col("stat_date")),
                                          wh.path("ads_user_daily_report"))
@@ -164,7 +200,7 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
         "reload": lambda: reload_day(spark, wh, landing, y, run),
         "reconcile": reconcile,
         "clean": lambda: renew_fact(spark, wh, touched_days(spark, wh, y, run)),
-        "snapshot": snapshot,
+        "snapshot": lambda: renew_snapshot(spark, wh, y, run),
         "wide": lambda: renew_wide(spark, wh, as_of),
         "report": report}, stop_after)
     if not finished:
@@ -191,6 +227,8 @@ def restate_day(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str
         days = business_days_between(touched_days(spark, wh, day, run)[0], last_day)
         rows = dws.snapshot_backfill(wh.read(spark, "dwd_user_order_clean"), days[0], days[-1])
         sinks.replace_partitions(rows, wh.path("dws_user_day_snapshot"), days)
+        sinks.replace_partition(user_totals.user_totals(wh.read(spark, "dwd_user_order_clean"), last_day),
+                                wh.path("dws_user_totals"), last_day)
 
     def reports():
         rows = ads.report_backfill(wh.read(spark, "ods_order_info"), wh.read(spark, "ods_order_detail"),
