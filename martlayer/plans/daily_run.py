@@ -9,11 +9,13 @@ For run day ``as_of`` (yesterday Y = as_of − 1) the steps are:
                   dirty lines are left out and written with their reason;
 3. ``reconcile``– compare Y's row counts, source vs warehouse, and write the
                   comparison (a difference is reported, the run goes on);
-4. ``clean``    – recompute the clean fact partitions touched by the reload:
-                  Y and the load days of orders whose lines changed;
+4. ``users``, ``clean`` – recompute the clean fact partitions touched by the reload:
+                  Y and the load days of orders whose lines changed; the users that
+                  they held are noted before;
 5. ``snapshot`` – write the user snapshot partition Y, from the users' totals of the day
                   before and the noted orders (``plans.user_totals``);
-6. ``wide``     – rebuild the user wide table;
+6. ``wide``     – renew the user wide table for the users of these partitions; it is
+                  rebuilt if the run of the day before did not make one;
 7. ``report``   – write the KPI report row (table and text file).
 
 Each finished step leaves a marker under ``_runs/as_of=<as_of>/``; a restart
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 
 from martlayer.operators.materialize import checkpointed
 from martlayer.plans import ads, dwd, dws, explore, user_totals
+from martlayer.plans.wide_renewal import renewed_topic_wide
 from martlayer.sources import landing as landing_text
 from martlayer.sources import sinks
 
@@ -164,7 +167,19 @@ def renew_snapshot(spark: SparkSession, wh: Warehouse, day: str, run: str) -> No
     sinks.replace_partition(user_totals.snapshot_from_totals(totals, fact, day), wh.path("dws_user_day_snapshot"), day)
 
 
-def renew_wide(spark: SparkSession, wh: Warehouse, as_of: str) -> None:
+def fact_users(spark: SparkSession, wh: Warehouse, days: list[str]) -> DataFrame:
+    return wh.read(spark, "dwd_user_order_clean").where(F.col("dt").isin(days)).select("user_id").distinct()
+
+
+def carry_wide(spark: SparkSession, wh: Warehouse, as_of: str, run: str) -> None:
+    """Bring the user wide table of the day before up to ``as_of``."""
+    days = touched_days(spark, wh, dws.shift_day(as_of, -1), run)
+    changed = spark.read.parquet(f"{run}/users_before").unionByName(fact_users(spark, wh, days)).distinct()
+    wide = renewed_topic_wide(wh.read(spark, "dws_user_topic_wide"), wh.read(spark, "dwd_user_order_clean"), changed, as_of)
+    sinks.overwrite_table(wide, wh.path("dws_user_topic_wide"))
+
+
+def rebuild_wide(spark: SparkSession, wh: Warehouse, as_of: str) -> None:
     """Rebuild the user wide table. Only the user metrics, which are read twice, are staged."""
     fact = wh.read(spark, "dwd_user_order_clean")
     metrics = checkpointed(dws.user_order_metrics(fact, as_of), "user_metrics")
@@ -186,6 +201,15 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
             {t: wh.read(spark, f"ods_{t}") for t in RELOADED}, landing, y)
         counts.write.mode("overwrite").parquet(f"{run}/recon_counts")
 
+    def wide():
+        # A carried table replaces the one that it is made from: after a stop in between, it is rebuilt.
+        begun = f"{run}/wide_begun"
+        if _exists(spark, f"{wh.root}/_runs/as_of={y}/wide") and not _exists(spark, begun):
+            spark.range(1).write.mode("overwrite").parquet(begun)
+            carry_wide(spark, wh, as_of, run)
+        else:
+            rebuild_wide(spark, wh, as_of)
+
     def report():
         day = dws.shift_day(as_of, -2)
         before = dws.user_day_snapshot(user_totals.recent_loads(wh.read(spark, "dwd_user_order_clean"), day), day)
@@ -199,9 +223,11 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
         "capture": lambda: note_touched_orders(spark, wh, landing, y, run),
         "reload": lambda: reload_day(spark, wh, landing, y, run),
         "reconcile": reconcile,
+        "users": lambda: fact_users(spark, wh, touched_days(spark, wh, y, run)).write.mode("overwrite")
+        .parquet(f"{run}/users_before"),
         "clean": lambda: renew_fact(spark, wh, touched_days(spark, wh, y, run)),
         "snapshot": lambda: renew_snapshot(spark, wh, y, run),
-        "wide": lambda: renew_wide(spark, wh, as_of),
+        "wide": wide,
         "report": report}, stop_after)
     if not finished:
         return None
@@ -240,7 +266,7 @@ def restate_day(spark: SparkSession, wh: Warehouse, landing: DataFrame, day: str
         "reload": lambda: reload_day(spark, wh, landing, day, run),
         "clean": lambda: renew_fact(spark, wh, touched_days(spark, wh, day, run)),
         "snapshots": snapshots,
-        "wide": lambda: renew_wide(spark, wh, last_report),
+        "wide": lambda: rebuild_wide(spark, wh, last_report),
         "reports": reports}, stop_after)
     if not finished:
         return None

@@ -1,4 +1,4 @@
-"""Carried user totals equal those of the whole history, also after corrections."""
+"""Carried user totals and wide tables equal those of the whole history, also after corrections."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from test_daily_run import NAMES
 
+from martlayer.plans import daily_run as runs
 from martlayer.plans import dws, user_totals
 from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run
 from martlayer.session import new_run_dir
@@ -27,13 +28,18 @@ def test_second_daily_run_carries_the_totals_of_the_first(spark, data_root, monk
     landing = read_table(spark, data_dir, "landing_tsv")
     daily_run(spark, wh, landing, "2026-10-31")
     with monkeypatch.context() as patch:
-        patch.setattr(user_totals, "user_totals", None)  # the history is summed up on the first run only
+        # The history is summed up on the first run only.
+        patch.setattr(user_totals, "user_totals", None)
+        patch.setattr(runs, "rebuild_wide", None)
         daily_run(spark, wh, landing, "2026-11-01")
     fact, snapshots = wh.read(spark, "dwd_user_order_clean"), wh.read(spark, "dws_user_day_snapshot")
     for day in ("2026-10-30", "2026-10-31"):
         stored = snapshots.where(F.col("dt") == day)
         assert stored.count() > 0
     assert _same(stored, dws.user_day_snapshot(fact, day))
+    assert _same(wh.read(spark, "dws_user_topic_wide"), dws.user_topic_wide(fact, "2026-11-01"))
+    changed = spark.read.parquet(f"{wh.root}/_runs/as_of=2026-11-01/users_before")
+    assert 0 < changed.count() < fact.select("user_id").distinct().count()
 
 
 def test_carried_totals_follow_corrections(spark):
