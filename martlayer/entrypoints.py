@@ -12,6 +12,8 @@ Default dates are those of the shipped order history: business days end on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from martlayer.plans import ads, dwd, dws, explore
 from martlayer.plans.category_sales import category_tree_sales
 from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run, restate_day
 from martlayer.plans.first_build import build_warehouse
+from martlayer.plans.trailing_activity import SUMMARY_TYPE, renew_summaries, trailing_activity
 from martlayer.quality import baselines, checks, rules
+from martlayer.quality.row_differences import row_differences
 from martlayer.quality.runner import CheckPaths, run_check
 from martlayer.session import apply_job_conf, new_run_dir
 from martlayer.sources import extract, landing, sinks
@@ -209,6 +213,29 @@ def recon_counts(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY,
     return report
 
 
+class RowsDiffer(RuntimeError):
+    """The source and the warehouse hold unlike rows for a day."""
+
+
+def recon_rows(spark: SparkSession, data_dir: str, dt: str = BUSINESS_DAY, must_agree: bool = False) -> DataFrame:
+    """Rows of day ``dt`` that are missing, surplus or changed in the warehouse, kept as a report.
+
+    The source side is the re-extract without its dirty lines. With ``must_agree``, as from
+    the command line, the run fails after writing the report when any row differs.
+    """
+    _prepare(spark)
+    keys = {"order_info": "order_id", "order_detail": "detail_id", "payment_info": "pay_id"}
+    lines = read_table(spark, data_dir, "landing_tsv").where(F.col("dt") == dt)
+    extract_rows = landing.typed_ingest(lines, tables=tuple(keys), max_dirty=None).clean
+    reports = [row_differences(extract_rows[t].drop("dt"),
+                               read_table(spark, data_dir, f"ods_{t}").where(F.col("dt") == dt).drop("dt"), key)
+               .select(F.lit(t).alias("table_name"), "*") for t, key in keys.items()]
+    report = sinks.overwrite_table(reduce(DataFrame.unionByName, reports), new_run_dir(spark, "recon_rows"))
+    if must_agree and not report.isEmpty():
+        raise RowsDiffer(f"rows of {dt} differ between source and warehouse")
+    return report
+
+
 def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the day-partitioned order-line table into fewer, larger files."""
     _prepare(spark)
@@ -376,6 +403,18 @@ def ads_user_retention(spark: SparkSession, data_dir: str, last: str = BUSINESS_
     return ads.user_retention(dws_user_order_grain(spark, data_dir), last)
 
 
+def ads_trailing_activity(spark: SparkSession, data_dir: str, first: str = "2026-10-01", last: str = BUSINESS_DAY,
+                          target: str | None = None) -> DataFrame:
+    """Buyers and typical order value of the 1, 7 and 30 days up to each day, from one stored summary per day.
+
+    Only the summaries in ``target`` of days whose orders changed are computed again.
+    """
+    _prepare(spark)
+    path = target or new_run_dir(spark, "order_day_summaries")
+    renew_summaries(checkpointed(dws_user_order_grain(spark, data_dir), "user-orders"), path)
+    return trailing_activity(spark.read.schema(SUMMARY_TYPE).parquet(path), first, last)
+
+
 def ads_segment_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Users and pay amount per value segment with shares of the whole."""
     _prepare(spark)

@@ -188,6 +188,25 @@ def _reloaded(source_table: str, day: str) -> str:
             f"SELECT * FROM ({clean_landing_sql(source_table, day)})")
 
 
+def _row_differences(source_table: str, key: str, day: str) -> str:
+    """Keys of one table and day whose distinct rows differ between re-extract and warehouse."""
+    columns = [n for n, _ in LAYOUTS[source_table][0]]
+    names = ", ".join(columns)
+
+    def side(rows: str) -> str:
+        sets = ", ".join(f"list_sort(array_agg(DISTINCT {c})) AS v_{c}" for c in columns)
+        return (f"SELECT {key} AS k, list_sort(array_agg(DISTINCT struct_pack({', '.join(f'{c} := {c}' for c in columns)}))) AS rows_, "
+                f"{sets} FROM ({rows}) WHERE {key} IS NOT NULL GROUP BY {key}")
+
+    changed = ", ".join(f"CASE WHEN s.v_{c} IS DISTINCT FROM w.v_{c} THEN '{c}' END" for c in columns)
+    return (f"SELECT '{source_table}' AS table_name, coalesce(s.k, w.k) AS row_key, CASE WHEN w.k IS NULL THEN 'not_in_warehouse' "
+            f"WHEN s.k IS NULL THEN 'not_in_source' ELSE 'changed' END AS difference, CASE WHEN s.k IS NOT NULL AND w.k IS NOT NULL "
+            f"THEN list_filter([{changed}], lambda x: x IS NOT NULL) END AS changed_columns\n"
+            f"FROM ({side(clean_landing_sql(source_table, day))}) s\n"
+            f"FULL JOIN ({side(f'SELECT {names} FROM ods_{source_table} WHERE dt = {day!r}')}) w ON s.k = w.k\n"
+            f"WHERE s.rows_ IS DISTINCT FROM w.rows_")
+
+
 def after_reload(statement: str, day: str) -> str:
     """A statement on the order and line tables after ``day`` was loaded again."""
     for t in ("order_info", "order_detail"):
@@ -239,6 +258,8 @@ def oracle_queries() -> dict[str, str]:
         f"SELECT source_table, dt, file_name, line_no, reason FROM ({_checked_lines(t)}) "
         f"WHERE reason IS NOT NULL" for t in ("order_info", "order_detail", "payment_info"))
     q["ods_reload_partition"] = _reloaded("payment_info", BUSINESS_DAY)
+    q["recon_rows"] = "\nUNION ALL\n".join(f"SELECT * FROM (\n{_row_differences(t, key, BUSINESS_DAY)}\n)" for t, key in (
+        ("order_info", "order_id"), ("order_detail", "detail_id"), ("payment_info", "pay_id")))
     q["daily_warehouse_run"] = after_reload(_report(AS_OF), BUSINESS_DAY)
     q["warehouse_first_build"] = _first_build(AS_OF)
     q["warehouse_restate_day"] = after_reload(_report_backfill(BUSINESS_DAY, AS_OF), _day(BUSINESS_DAY, -1))
