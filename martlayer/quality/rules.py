@@ -10,6 +10,7 @@ are single aggregates, so each rule is one scan with partial aggregation.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,25 +124,42 @@ def custom_sql(df: DataFrame, expression: str, name: str, row_filter=None) -> Ru
     return RuleResult(errors=None, statistic=_statistic(rows, name, value))
 
 
+# The target value that meets a range condition if any does.
+EXTREMES = {"<": F.max, "<=": F.max, ">": F.min, ">=": F.min}
+
+
+def _without_extreme(src: DataFrame, tgt: DataFrame, equal: list[tuple[str, str]], s_col: str, op: str,
+                     t_col: str) -> DataFrame:
+    """Rows of ``src`` for which no row of ``tgt`` with equal columns meets ``s_col op t_col``."""
+    extreme = EXTREMES[op](t_col).alias("__extreme")
+    if not equal:
+        return src.where(~F.coalesce(OPERATORS[op](F.col(s_col), tgt.agg(extreme).scalar()), F.lit(False)))
+    keys = {f"__k{i}": t for i, (_, t) in enumerate(equal)}
+    found = tgt.groupBy(*[F.col(t).alias(k) for k, t in keys.items()]).agg(extreme)
+    same = [src[s] == found[k] for (s, _), k in zip(equal, keys)]
+    return src.join(found, [*same, OPERATORS[op](src[s_col], found["__extreme"])], "left_anti")
+
+
 def multi_table_accuracy(source: DataFrame, target: DataFrame,
                          mappings: list[tuple[str, str, str]],
                          source_filter=None, target_filter=None) -> tuple[DataFrame, DataFrame]:
     """Source rows with no target row satisfying every (source col, op, target col) pair.
 
     Returns (miss rows, one row ``(miss, total)``) where total counts the
-    filtered target rows. Equality pairs give a hash join; NULL never
-    matches. The join is a left anti join, so the target side is not
-    multiplied into the source rows.
+    filtered target rows. NULL never matches. Equality pairs give a hash join, and a left
+    anti join does not multiply rows. One further ``<``, ``<=``, ``>`` or ``>=`` pair is met by
+    the greatest or least target value under the same equal columns, if it is met at all, so
+    rows are compared with that value only. Other pairs compare all rows of the two tables.
     """
     src = _filtered(source, source_filter)
     tgt = _filtered(target, target_filter)
-    tgt_cols = {t for _, _, t in mappings}
-    tgt = tgt.select(*[F.col(c).alias(f"__t_{c}") for c in tgt_cols])
-    cond = None
-    for s_col, op, t_col in mappings:
-        term = OPERATORS[op](src[s_col], tgt[f"__t_{t_col}"])
-        cond = term if cond is None else cond & term
-    miss = src.join(tgt, cond, "left_anti")
+    ranged = [m for m in mappings if m[1] in EXTREMES]
+    if len(ranged) == 1 and all(op == "=" for _, op, _ in mappings if op not in EXTREMES):
+        miss = _without_extreme(src, tgt, [(s, t) for s, op, t in mappings if op == "="], *ranged[0])
+    else:
+        renamed = tgt.select(*[F.col(c).alias(f"__t_{c}") for c in {t for _, _, t in mappings}])
+        terms = [OPERATORS[op](src[s], renamed[f"__t_{t}"]) for s, op, t in mappings]
+        miss = src.join(renamed, reduce(Column.__and__, terms), "left_anti")
     stat = (miss.agg(F.count(F.lit(1)).alias("miss"))
             .crossJoin(_filtered(target, target_filter).agg(F.count(F.lit(1)).alias("total"))))
     return miss, stat

@@ -3,6 +3,8 @@
 A table's layer is the first part of its name. Day-partitioned tables register every
 partition that they are given, so that readers and other engines see new days at once.
 The fact and the user tables are ORC, the report is tab-separated text, the rest Parquet.
+Files of orders, lines and payments carry Bloom filters of their order ids, so that a
+lookup of one order opens few of them.
 Files lie below one root folder, outside Spark's own table location: a session with a new
 catalog finds the tables of an earlier one there.
 """
@@ -21,7 +23,11 @@ from martlayer.sources.sinks import partition_sizes
 
 LAYERS = ("ods", "dim", "dwd", "dws", "ads")
 DAY = "dt"
+BY_ORDER = ("parquet", {"parquet.bloom.filter.enabled#order_id": "true"})
 FORMATS = {
+    "ods_order_info": BY_ORDER,
+    "ods_order_detail": BY_ORDER,
+    "ods_payment_info": BY_ORDER,
     "dwd_user_order_clean": ("orc", {}),
     "dws_user_day_snapshot": ("orc", {}),
     "dws_user_topic_wide": ("orc", {"compression": "snappy"}),

@@ -47,6 +47,24 @@ def test_days_are_replaced_alone_and_tables_whole(spark, tmp_path):
         layers.table("numbers")
 
 
+def test_lookup_skips_files_without_the_order(spark, tmp_path):
+    """An absent order id between the least and the greatest one of every file reads no row."""
+    layers = Layers(spark, str(tmp_path / "bloom"), "bloom_")
+    layers.create()
+    ids = spark.range(0, 200_000, 2).select(F.col("id").alias("order_id"), F.lit("2026-10-01").alias("dt"))
+    layers.replace(ids, "ods_order_detail")
+
+    def rows_read(order_id: int) -> int:
+        found = layers.read("ods_order_detail").where(F.col("order_id") == order_id)
+        execution = found._jdf.queryExecution()
+        assert execution.executedPlan().executeCollectPublic() is not None
+        scan = execution.executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read(100_000) > 0
+    assert rows_read(100_001) == 0
+
+
 def test_load_that_loses_rows_fails_and_reports(spark, tmp_path, monkeypatch):
     layers = Layers(spark, str(tmp_path / "short"), "short_")
     layers.create()
