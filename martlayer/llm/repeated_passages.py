@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,47 +162,78 @@ def known_stretches(docs: DataFrame, length: int) -> DataFrame:
         (F.col("open") & (own == F.col("speaker"))).alias("named"), "gram", "slices")
 
 
+def runs(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Row, first and last of the starts that follow each other in a row."""
+    new = np.flatnonzero((np.diff(starts, prepend=-9) != 1) | (np.diff(rows, prepend=-1) != 0))
+    return rows[new], starts[new], starts[np.append(new[1:], len(starts))[:len(new)] - 1]
+
+
+def repeated(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which names occur again, and which are the first of their kind."""
+    order = np.argsort(names, kind="stable")
+    same = names[order][1:] == names[order][:-1]
+    again, first = np.zeros(len(names), bool), np.ones(len(names), bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    first[order[1:][same]] = False
+    return again, first
+
+
 def compared(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
-    """Runs of starts (``first``, ``last``) of repeated strings in stretches that are not settled."""
+    """Runs of starts (``first``, ``last``) of repeated strings in stretches that are not settled.
+
+    Strings that occur again within a piece of the corpus are settled there, and one of them
+    stands for all when pieces are compared. So the rows sent grow with the stretches, and a
+    common string is sent once per piece.
+    """
+    columns = ["doc_id", "text_key", "settled", "meet", "starts", "names", "first", "last"]
+    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32()]
+
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "body", BLOCK_BYTES // 2):
-            out = []
-            for doc_id, key, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(),
-                                                restored(batch), batch.column("spans").to_pylist()):
+            who, spans, found, places = [], [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            for doc_id, key, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(),
+                                              restored(batch), batch.column("spans").to_pylist()):
                 names = Names(np.frombuffer(text, np.uint8))
-                for s in spans:
-                    starts = np.arange(s["first"], s["last"] + 1)
-                    found = names(starts, starts + length)
-                    part = found % np.uint64(s["slices"])
-                    for k in range(s["slices"]):
-                        own = part == k
-                        out.append((doc_id, key, s["settled"], s["gram"] + k, starts[own].astype(np.int32).tobytes(),
-                                    found[own].tobytes()))
-            columns = list(zip(*out)) or [[]] * 6
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-                batch.schema.field("doc_id").type, pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary()))],
-                names=["doc_id", "text_key", "settled", "meet", "starts", "names"])
+                for s in own:
+                    places.append(np.arange(s["first"], s["last"] + 1))
+                    found.append(names(places[-1], places[-1] + length))
+                    who.append((doc_id, key))
+                    spans.append((s["settled"], s["gram"], s["slices"]))
+            names, starts = np.concatenate(found), np.concatenate(places)
+            rows = np.repeat(np.arange(len(spans)), [len(p) for p in places[1:]])
+            settled, grams, slices = (np.array(c, t) for c, t in zip(list(zip(*spans)) or [[]] * 3, (bool, np.int64, np.uint64)))
+            again, first = repeated(names)
+            here = again & ~settled[rows]
+            out = [(*who[r], True, who[r][1], None, None, f, e) for r, f, e in zip(*(x.tolist() for x in runs(starts[here], rows[here])))]
+            names, starts, rows, again = names[first], starts[first], rows[first], again[first] | settled[rows[first]]
+            part = (names % slices[rows]).astype(np.int64)
+            order = np.lexsort((again, part, rows))
+            names, starts, rows, again, part = (x[order] for x in (names, starts, rows, again, part))
+            cuts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(part, prepend=-1) | np.diff(again.astype(int), prepend=-1))
+            for start, end in zip(cuts, [*cuts[1:], len(rows)]):
+                r = rows[start]
+                out.append((*who[r], bool(again[start]), int(grams[r]) + int(part[start]), starts[start:end].astype(np.int32).tobytes(),
+                            names[start:end].tobytes(), None, None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                list(zip(*out)) or [[]] * len(columns), [batch.schema.field("doc_id").type, *types])], names=columns)
 
     def compare(table: pa.Table) -> pa.Table:
+        done = table.filter(pc.is_valid(table.column("first"))).select(["doc_id", "text_key", "first", "last"])
+        table = table.filter(pc.is_null(table.column("first")))
         names = np.frombuffer(b"".join(table.column("names").to_pylist()), np.uint64)
-        order = np.argsort(names, kind="stable")
-        same = names[order][1:] == names[order][:-1]
-        again = np.zeros(len(names), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
         starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), np.int32)
-        sizes = np.array([len(x) // 4 for x in table.column("starts").to_pylist()])
+        sizes = np.array([len(x) // 4 for x in table.column("starts").to_pylist()], np.int64)
         rows = np.repeat(np.arange(len(sizes)), sizes)
-        again &= ~table.column("settled").to_numpy()[rows]
-        starts, rows = starts[again], rows[again]
-        new = np.flatnonzero((np.diff(starts, prepend=-9) != 1) | (np.diff(rows, prepend=-1) != 0))
-        last = starts[np.append(new[1:], len(starts))[:len(new)] - 1]
-        who = table.select(["doc_id", "text_key"]).take(pa.array(rows[new]))
-        return who.append_column("first", pa.array(starts[new], pa.int32())).append_column("last", pa.array(last, pa.int32()))
+        again = repeated(names)[0] & ~table.column("settled").to_numpy()[rows]
+        row, first, last = runs(starts[again], rows[again])
+        who = table.select(["doc_id", "text_key"]).take(pa.array(row))
+        return pa.concat_tables([done, who.append_column("first", pa.array(first, pa.int32()))
+                                 .append_column("last", pa.array(last, pa.int32()))])
 
     asked = known.where("named or not settled")
     bins = asked.select(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
     named = with_spans(compressed(docs), asked.drop("named"), "inner").mapInArrow(
-        name, f"doc_id {id_type(docs)}, text_key long, settled boolean, meet long, starts binary, names binary")
+        name, f"doc_id {id_type(docs)}, text_key long, settled boolean, meet long, starts binary, names binary, first int, last int")
     return (named.withColumn("bin", F.pmod(F.xxhash64("meet"), F.lit(bins // BIN_NAMES * 4 + 16)))
             .groupBy("bin").applyInArrow(lambda t: compare(t.drop(["bin"])),
                                          f"doc_id {id_type(docs)}, text_key long, first int, last int"))
