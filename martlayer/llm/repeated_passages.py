@@ -134,8 +134,7 @@ def with_spans(bodies: DataFrame, spans: DataFrame, how: str) -> DataFrame:
 
 def known_stretches(docs: DataFrame, length: int) -> DataFrame:
     """Stretches whose short string occurs again: ``doc_id``, ``text_key``, ``first``, ``last``,
-    ``settled`` (the stretch occurs again as a whole), ``named`` (its strings are to be
-    compared) with ``gram`` and ``slices``, in how many parts."""
+    ``settled`` (the stretch occurs again as a whole) and ``named`` (its strings are to be compared)."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "text", BLOCK_BYTES):
             texts = texts_of(batch)
@@ -150,16 +149,13 @@ def known_stretches(docs: DataFrame, length: int) -> DataFrame:
         find, f"doc_id {id_type(docs)}, text_key long, first int, last int, gram long, whole long"), "stretches")
     own = F.xxhash64("doc_id", "text_key", "first")
     kinds = found.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(own).alias("speaker"))
-    shared = (kinds.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("kinds"),
-                                        F.bool_or(F.col("copies") == 1).alias("open"))
+    shared = (kinds.groupBy("gram").agg(F.sum("copies").alias("n"), F.bool_or(F.col("copies") == 1).alias("open"))
               .where("n > 1"))
-    slices = F.ceil(F.col("kinds") * length / BIN_NAMES).cast("int")
-    states = kinds.join(shared, "gram").select("whole", (F.col("copies") > 1).alias("settled"), "open", "speaker",
-                                               slices.alias("slices"))
+    states = kinds.join(shared, "gram").select("whole", (F.col("copies") > 1).alias("settled"), "open", "speaker")
     # Of equal stretches one speaks for all when others are compared with them.
     return found.join(states, "whole").select(
         "doc_id", "text_key", "first", "last", "settled",
-        (F.col("open") & (own == F.col("speaker"))).alias("named"), "gram", "slices")
+        (F.col("open") & (own == F.col("speaker"))).alias("named"))
 
 
 def runs(starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -182,61 +178,67 @@ def compared(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
     """Runs of starts (``first``, ``last``) of repeated strings in stretches that are not settled.
 
     Strings that occur again within a piece of the corpus are settled there, and one of them
-    stands for all when pieces are compared. So the rows sent grow with the stretches, and a
-    common string is sent once per piece.
+    stands for all when pieces are compared. Names are dealt into bins, and a piece sends one
+    row per bin: what is sent grows with the strings, and a common one is sent once per piece.
     """
-    columns = ["doc_id", "text_key", "settled", "meet", "starts", "names", "first", "last"]
-    types = [pa.int64(), pa.bool_(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32()]
+    asked = known.where("named or not settled")
+    bins = (asked.select(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0) // BIN_NAMES + 16
+    id_name = id_type(docs)
+    packed_type = (f"bin int, doc_ids array<{id_name}>, text_keys array<long>, counts binary, starts binary, "
+                   "names binary, settled binary, lasts binary")
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_pieces(batches, "body", BLOCK_BYTES // 2):
-            who, spans, found, places = [], [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for doc_id, key, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(),
-                                              restored(batch), batch.column("spans").to_pylist()):
+            ids, keys = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist()
+            found, places, owners, settled = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], []
+            for row, (text, spans) in enumerate(zip(restored(batch), batch.column("spans").to_pylist())):
                 names = Names(np.frombuffer(text, np.uint8))
-                for s in own:
+                for s in spans:
                     places.append(np.arange(s["first"], s["last"] + 1))
                     found.append(names(places[-1], places[-1] + length))
-                    who.append((doc_id, key))
-                    spans.append((s["settled"], s["gram"], s["slices"]))
-            names, starts = np.concatenate(found), np.concatenate(places)
-            rows = np.repeat(np.arange(len(spans)), [len(p) for p in places[1:]])
-            settled, grams, slices = (np.array(c, t) for c, t in zip(list(zip(*spans)) or [[]] * 3, (bool, np.int64, np.uint64)))
+                    owners.append(row)
+                    settled.append(s["settled"])
+            names, starts = np.concatenate(found), np.concatenate(places).astype(np.int32)
+            sizes = [len(p) for p in places[1:]]
+            owners, settled = np.repeat(np.array(owners, np.int32), sizes), np.repeat(np.array(settled, bool), sizes)
             again, first = repeated(names)
-            here = again & ~settled[rows]
-            out = [(*who[r], True, who[r][1], None, None, f, e) for r, f, e in zip(*(x.tolist() for x in runs(starts[here], rows[here])))]
-            names, starts, rows, again = names[first], starts[first], rows[first], again[first] | settled[rows[first]]
-            part = (names % slices[rows]).astype(np.int64)
-            order = np.lexsort((again, part, rows))
-            names, starts, rows, again, part = (x[order] for x in (names, starts, rows, again, part))
-            cuts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(part, prepend=-1) | np.diff(again.astype(int), prepend=-1))
-            for start, end in zip(cuts, [*cuts[1:], len(rows)]):
-                r = rows[start]
-                out.append((*who[r], bool(again[start]), int(grams[r]) + int(part[start]), starts[start:end].astype(np.int32).tobytes(),
-                            names[start:end].tobytes(), None, None))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                list(zip(*out)) or [[]] * len(columns), [batch.schema.field("doc_id").type, *types])], names=columns)
+            here = again & ~settled
+            own, begin, end = runs(starts[here], owners[here])
+            out = [(keys[0] % bins if keys else 0, own, begin, names[:0], settled[:0], end)]
+            settled = (settled | again)[first]
+            names, starts, owners = names[first], starts[first], owners[first]
+            part = names % np.uint64(bins)
+            order = np.argsort(part, kind="stable")
+            for chosen in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                if len(chosen):
+                    out.append((int(part[chosen[0]]), owners[chosen], starts[chosen], names[chosen], settled[chosen], starts[:0]))
+            columns: list[list] = [[] for _ in range(8)]
+            for number, own, *values in out:
+                owning, counts = np.unique(own, return_counts=True)  # in the order of the starts
+                for column, value in zip(columns, (number, [ids[r] for r in owning], [keys[r] for r in owning],
+                                                   counts.astype(np.int32).tobytes(), *[v.tobytes() for v in values])):
+                    column.append(value)
+            kinds = [pa.int32(), pa.list_(batch.schema.field("doc_id").type), pa.list_(pa.int64()), *[pa.binary()] * 5]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                             names=["bin", "doc_ids", "text_keys", "counts", "starts", "names", "settled", "lasts"])
 
     def compare(table: pa.Table) -> pa.Table:
-        done = table.filter(pc.is_valid(table.column("first"))).select(["doc_id", "text_key", "first", "last"])
-        table = table.filter(pc.is_null(table.column("first")))
-        names = np.frombuffer(b"".join(table.column("names").to_pylist()), np.uint64)
-        starts = np.frombuffer(b"".join(table.column("starts").to_pylist()), np.int32)
-        sizes = np.array([len(x) // 4 for x in table.column("starts").to_pylist()], np.int64)
-        rows = np.repeat(np.arange(len(sizes)), sizes)
-        again = repeated(names)[0] & ~table.column("settled").to_numpy()[rows]
-        row, first, last = runs(starts[again], rows[again])
-        who = table.select(["doc_id", "text_key"]).take(pa.array(row))
-        return pa.concat_tables([done, who.append_column("first", pa.array(first, pa.int32()))
-                                 .append_column("last", pa.array(last, pa.int32()))])
-
-    asked = known.where("named or not settled")
-    bins = asked.select(F.sum(F.col("last") - F.col("first") + 1)).first()[0] or 0
-    named = with_spans(compressed(docs), asked.drop("named"), "inner").mapInArrow(
-        name, f"doc_id {id_type(docs)}, text_key long, settled boolean, meet long, starts binary, names binary, first int, last int")
-    return (named.withColumn("bin", F.pmod(F.xxhash64("meet"), F.lit(bins // BIN_NAMES * 4 + 16)))
-            .groupBy("bin").applyInArrow(lambda t: compare(t.drop(["bin"])),
-                                         f"doc_id {id_type(docs)}, text_key long, first int, last int"))
+        def joined(column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+        counts, starts, names = (joined(c, t) for c, t in (("counts", np.int32), ("starts", np.int32), ("names", np.uint64)))
+        owners = np.repeat(np.arange(len(counts)), counts)
+        named = np.repeat(*[pc.binary_length(table.column(c)).to_numpy() // n for c, n in (("names", 8), ("starts", 4))]) > 0
+        again = repeated(names)[0] & ~joined("settled", bool)
+        own, first, last = runs(starts[named][again], owners[named][again])
+        who = pa.array(np.concatenate([owners[~named], own]), pa.int64())
+        ids, keys = (pc.list_flatten(table.column(c)).take(who) for c in ("doc_ids", "text_keys"))
+        return pa.table({"doc_id": ids, "text_key": keys, "first": np.concatenate([starts[~named], first]).astype(np.int32),
+                         "last": np.concatenate([joined("lasts", np.int32), last]).astype(np.int32)})
+
+    return (with_spans(compressed(docs), asked.select("doc_id", "text_key", "first", "last", "settled"), "inner")
+            .mapInArrow(name, packed_type).groupBy("bin")
+            .applyInArrow(compare, f"doc_id {id_name}, text_key long, first int, last int"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
