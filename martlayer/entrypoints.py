@@ -361,7 +361,7 @@ def dws_user_topic_wide(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 def fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue summed over order × product rows vs over orders, and the inflation factor."""
     _prepare(spark)
-    return explore.fanout_audit(stored_fact(spark, data_dir))
+    return explore.fanout_audit(checkpointed(order_rows(spark, data_dir), "order-totals"))
 
 
 # ------------------------------------------------------------------ ADS

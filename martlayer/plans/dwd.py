@@ -120,7 +120,7 @@ def order_totals(orders: DataFrame, lines: DataFrame, dt: str | None = None) ->
     return (valid_orders(orders, dt).select(*ORDER_COLUMNS)
             .join(sums, F.col("order_id") == F.col("l_order_id"), "left")
             .withColumn("copies", copies)
-            .select(*ORDER_COLUMNS, F.col("line_rows").isNotNull().alias("has_lines"),
+            .select(*ORDER_COLUMNS, F.col("line_rows").isNotNull().alias("has_lines"), "line_rows",
                     *order_amounts(F.col("line_sum") * F.col("copies"))))
 
 

@@ -105,11 +105,16 @@ def special_names(products: DataFrame) -> DataFrame:
             .select("product_id", "product_name"))
 
 
-def fanout_audit(fact: DataFrame) -> DataFrame:
-    """Line rows, orders, line-grain (inflated) and order-grain revenue, and their ratio."""
-    lines = fact.agg(F.count(F.lit(1)).alias("detail_rows"),
-                     F.sum("order_total_amount").cast("decimal(30,2)").alias("inflated_amount"))
-    orders = order_grain(fact).agg(
+def fanout_audit(totals: DataFrame) -> DataFrame:
+    """Line rows, orders, line-grain (inflated) and order-grain revenue, and their ratio.
+
+    ``totals`` (``plans.dwd.order_totals``) says how many fact rows repeat an order's total:
+    one for each line, or a single one without lines. No line is attached for this.
+    """
+    repeats = F.coalesce("line_rows", F.lit(1))
+    lines = totals.agg(F.coalesce(F.sum(repeats), F.lit(0)).alias("detail_rows"),
+                       F.sum(F.col("order_total_amount") * repeats).cast("decimal(30,2)").alias("inflated_amount"))
+    orders = order_grain(totals).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("order_total_amount").cast("decimal(30,2)").alias("order_amount"))
     return lines.crossJoin(orders).select(

@@ -65,7 +65,7 @@ def _append_aligned(rows: DataFrame, path: str) -> None:
 def run_check(result: RuleResult, comparison_value: DataFrame | float, check_type: int,
               operator: int, threshold: float, failure_strategy: str, unique_code: str,
               data_time: str, paths: CheckPaths) -> DataFrame:
-    """Evaluate and record one check; return its result row (as written).
+    """Evaluate and record one check; return its result row.
 
     ``comparison_value`` is a number (fixed value) or a one-row frame with a
     ``baseline`` column. Writes are appends keyed by ``unique_code`` and

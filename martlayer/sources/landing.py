@@ -173,10 +173,6 @@ class IngestResult:
     failed_runs: list[tuple[str, str, int]]
 
 
-class DirtyLimitExceeded(RuntimeError):
-    """A run (table, load day) had more rejected lines than the dirty limit."""
-
-
 def typed_ingest(landing: DataFrame, tables=("order_info", "order_detail", "payment_info"),
                  max_dirty: int | None = DEFAULT_DIRTY_LIMIT) -> IngestResult:
     """Validate landing lines; keep clean lines of runs within the dirty limit.
