@@ -42,9 +42,9 @@ TITLE = (r"^((the|mit|isc|expat|apache|bsd|gnu|mozilla|artistic|lesser|library|a
 VARIED = [(r"(51 franklin st(reet)? fifth floor|59 temple place( suite 330)?|675 mass ave) (boston|cambridge) ma [0-9]{5}( [0-9]{4})?( usa)? ?", ""),
           (TITLE, ""),  # after the addresses, as it takes numbers too
           (r"\b[1-4a-d] (redistributions (of|in)|neither the name) ", "$1 "),
-          (r"neither the names? of .{1,200}? nor the names", "neither the name of the owner nor the names"),
-          (r"provided by .{1,200}? as is ", "provided by the owner as is "),
-          (r"in no event shall .{1,200}? be liable", "in no event shall the owner be liable"),
+          (r"neither the names? of .+? nor the names", "neither the name of the owner nor the names"),
+          (r"provided by .+? as is ", "provided by the owner as is "),
+          (r"in no event shall .+? be liable", "in no event shall the owner be liable"),
           (r"modify and or distribute", "modify and distribute"), (r"  +", " ")]
 # Texts often stop here, without the advice on how to apply the licence.
 LAST_TERMS = "END OF TERMS AND CONDITIONS"
@@ -86,11 +86,12 @@ def license_matches(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row for each document and licence found: ``doc_id``, ``license``, ``whole_text``
     (the document is nothing but that licence) and ``n_lines`` (lines that are its notice).
 
-    Documents without text or match have no row. Repeated rows of a document add up.
+    Documents without text or match have no row. Repeated rows of a document add up. ``known``
+    is sent to every task: it is a list of licences, not a table that grows with the documents.
     """
     lookup = known.select("license", digests(known["text"])[0].alias("digest")).distinct()
     units = docs.where(docs["text"].isNotNull()).select("doc_id", F.posexplode(digests(docs["text"])).alias("place", "digest"))
-    return (units.join(lookup, "digest").groupBy("doc_id", "license")
+    return (units.join(F.broadcast(lookup), "digest").groupBy("doc_id", "license")
             .agg(F.max(F.col("place") == 0).alias("whole_text"), F.count_if(F.col("place") > 0).alias("n_lines")))
 
 

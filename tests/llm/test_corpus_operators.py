@@ -200,6 +200,8 @@ def test_whole_licences_are_known(spark):
              "Apache-2.0 2": text["Apache-2.0"].split("APPENDIX")[0],
              "BSD-3-Clause 2": "BSD 3-Clause License\n" + text["BSD-3-Clause"].replace("the University", "Some Company").replace(
                  "THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT OWNER OR").replace("1. ", "* "),
+             "BSD-3-Clause 3": text["BSD-3-Clause"].replace("the University", "Some Company, " * 40 + "Another").replace(
+                 "THE REGENTS AND", "SOME COMPANY, " * 40 + "AND").replace("THE REGENTS OR", "SOME COMPANY, " * 40 + "OR"),
              "GPL-2.0 2": text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
                                                   "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")}
     docs = spark.createDataFrame(list(made.items()), "doc_id string, text string")
