@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martlayer.operators.materialize import checkpointed, staged_copies_removed
 from martlayer.plans import ads, dwd, dws, explore
+from martlayer.plans.bought_together import bought_together
 from martlayer.plans.category_sales import category_tree_sales
 from martlayer.plans.daily_run import Warehouse, bootstrap, daily_run, restate_day
 from martlayer.plans.first_build import build_warehouse
@@ -403,6 +404,12 @@ def ads_user_retention(spark: SparkSession, data_dir: str, last: str = BUSINESS_
     return ads.user_retention(dws_user_order_grain(spark, data_dir), last)
 
 
+def ads_bought_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each product the ``k`` products most often bought in the same order."""
+    _prepare(spark)
+    return bought_together(*_orders_lines(spark, data_dir), k)
+
+
 def ads_trailing_activity(spark: SparkSession, data_dir: str, first: str = "2026-10-01", last: str = BUSINESS_DAY,
                           target: str | None = None) -> DataFrame:
     """Buyers and typical order value of the 1, 7 and 30 days up to each day, from one stored summary per day.

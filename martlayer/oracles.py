@@ -285,6 +285,7 @@ def oracle_queries() -> dict[str, str]:
     q["ads_user_retention"] = _with(grain, read_sql("plans", "user_retention", last=BUSINESS_DAY))
     q["ads_segment_report"] = _with(wide + [("wide", read_sql("plans", "user_topic_wide"))],
                                     read_sql("plans", "segment_report"))
+    q["ads_bought_together"] = read_sql("plans", "bought_together")
     q["ads_category_tree_sales"] = read_sql("plans", "category_tree_sales")
     q.update(named_statements("plans", "exploration"))
     q.update(named_statements("quality", "rule_statistics", day=BUSINESS_DAY))
