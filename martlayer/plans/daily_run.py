@@ -104,7 +104,7 @@ def note_touched_orders(spark: SparkSession, wh: Warehouse, landing: DataFrame,
     """Store the ids of orders that ``day`` loads, or that have lines in its old or new partition.
 
     ``created`` is the order's creation day, '' if unknown, and ``lines_changed`` tells whether lines
-    are among the changes. What the clean fact said of these orders before ``day`` is kept as well.
+    are among the changes.
     """
     new = landing.where(F.col("dt") == day)
     parts = [(wh.read(spark, "ods_order_detail").where(F.col("dt") == day), True),
@@ -115,7 +115,10 @@ def note_touched_orders(spark: SparkSession, wh: Warehouse, landing: DataFrame,
     (reduce(DataFrame.unionByName, ids).where("order_id IS NOT NULL").groupBy("order_id")
      .agg(F.min("created").alias("created"), F.bool_or("lines_changed").alias("lines_changed"))
      .write.mode("overwrite").parquet(f"{run}/touched_orders"))
-    touched_grain(spark, wh, dws.shift_day(day, -1), run).write.mode("overwrite").parquet(f"{run}/counted_before")
+
+
+def has_totals(spark: SparkSession, wh: Warehouse, day: str) -> bool:
+    return day in sinks.partition_sizes(spark, wh.path("dws_user_totals"))
 
 
 def touched_grain(spark: SparkSession, wh: Warehouse, up_to: str, run: str) -> DataFrame:
@@ -157,7 +160,7 @@ def renew_snapshot(spark: SparkSession, wh: Warehouse, day: str, run: str) -> No
     """
     fact, path = wh.read(spark, "dwd_user_order_clean"), wh.path("dws_user_totals")
     before = dws.shift_day(day, -1)
-    if before in sinks.partition_sizes(spark, path):
+    if has_totals(spark, wh, before):
         totals = user_totals.carried_totals(
             wh.read(spark, "dws_user_totals").where(F.col("dt") == before), spark.read.parquet(f"{run}/counted_before"),
             touched_grain(spark, wh, day, run), day)
@@ -201,10 +204,23 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
             {t: wh.read(spark, f"ods_{t}") for t in RELOADED}, landing, y)
         counts.write.mode("overwrite").parquet(f"{run}/recon_counts")
 
+    before = dws.shift_day(y, -1)
+    wide_before = f"{wh.root}/_runs/as_of={y}/wide"
+
+    def capture():
+        note_touched_orders(spark, wh, landing, y, run)
+        if has_totals(spark, wh, before):
+            touched_grain(spark, wh, before, run).write.mode("overwrite").parquet(f"{run}/counted_before")
+
+    def users():
+        if _exists(spark, wide_before):
+            days = touched_days(spark, wh, y, run)
+            fact_users(spark, wh, days).write.mode("overwrite").parquet(f"{run}/users_before")
+
     def wide():
         # A carried table replaces the one that it is made from: after a stop in between, it is rebuilt.
         begun = f"{run}/wide_begun"
-        if _exists(spark, f"{wh.root}/_runs/as_of={y}/wide") and not _exists(spark, begun):
+        if _exists(spark, wide_before) and not _exists(spark, begun):
             spark.range(1).write.mode("overwrite").parquet(begun)
             carry_wide(spark, wh, as_of, run)
         else:
@@ -220,11 +236,10 @@ def daily_run(spark: SparkSession, wh: Warehouse, landing: DataFrame, as_of: str
                                 f"{run}/report_text")
 
     finished = run_steps(spark, run, {
-        "capture": lambda: note_touched_orders(spark, wh, landing, y, run),
+        "capture": capture,
         "reload": lambda: reload_day(spark, wh, landing, y, run),
         "reconcile": reconcile,
-        "users": lambda: fact_users(spark, wh, touched_days(spark, wh, y, run)).write.mode("overwrite")
-        .parquet(f"{run}/users_before"),
+        "users": users,
         "clean": lambda: renew_fact(spark, wh, touched_days(spark, wh, y, run)),
         "snapshot": lambda: renew_snapshot(spark, wh, y, run),
         "wide": wide,
