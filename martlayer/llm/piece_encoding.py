@@ -33,7 +33,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 KNOWN_WORDS = 600_000
 KNOWN_PAIRS = 2_000_000
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 19
 LETTER, MARK = "A-Za-zÀ-ÖØ-öø-ɏ", ".,;:|!?"
 
 

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -17,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from martlayer.llm import (language_id, licenses, mixing, piece_encoding, repeated_passages, secrets,
-                           similarity_join, transcripts, vector_links)
+                           shingles, similarity_join, transcripts, vector_links)
 
 WORDS = ["sun", "moon", "Tree", "été", "river,", "stone.", "cloud", "bird", "日本", "of", "the", "and"]
 
@@ -79,6 +80,18 @@ def test_similar_documents_are_grouped(docs, rows, monkeypatch, words, percent,
     assert found == {(k, len(sets[k]), first[g]) for k, g in enumerate(group)}
 
 
+def test_shingling_many_texts_takes_little_memory():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(WORDS, k=400)) for _ in range(2000)]
+    shingles.shingle_sets(texts[:1], 5)
+    tracemalloc.start()
+    found = shingles.shingle_sets(texts, 5)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 60 << 20
+    assert all(np.array_equal(s, shingles.shingle_sets([t], 5)[0]) for s, t in zip(found[::100], texts[::100]))
+
+
 def test_secrets_are_found_and_masked(spark):
     key = "AKIA" + "Q7" * 8  # invented
     made = spark.createDataFrame([(1, f'é password = "hunter22" and {key}'), (2, "token: abc, token=abcdef1"), (3, None),
