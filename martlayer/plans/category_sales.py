@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlayer.operators.materialize import checkpointed
@@ -34,18 +34,33 @@ def category_tree_sales(orders: DataFrame, lines: DataFrame, products: DataFrame
     """Orders, quantity and amount per category, from the latest version of each valid order.
 
     Categories without sales have zeros. Lines whose product or category is unknown are
-    counted in one more row without a category. Copies of a line count once. Lines are summed
-    per order and category first, so a best-selling branch sends few rows up the tree.
+    counted in one more row without a category. Copies of a line count once. Every line carries
+    the categories at or above its own. The first line of an order also counts the order, once for
+    each category that any of its lines carries, so a task holds the lines of one order at a time
+    and no table of orders by category.
     """
+    above = category_ancestors(categories).groupBy("category_id").agg(F.collect_list("ancestor").alias("path"))
+    no_category = F.array(F.lit(None).cast(categories.schema["category_id"].dataType))
     sold = (lines.dropDuplicates(["detail_id"]).select("order_id", "product_id", "product_price", "product_quantity")
             .join(valid_orders(latest_orders(orders)).select("order_id"), "order_id", "left_semi")
-            .join(products.select("product_id", "category_id"), "product_id", "left"))
-    per_order = sold.groupBy("order_id", "category_id").agg(
-        F.sum("product_quantity").alias("quantity"),
-        F.sum(F.col("product_price") * F.col("product_quantity")).alias("amount"))
-    totals = (per_order.join(category_ancestors(categories), "category_id", "left")
-              .groupBy("ancestor", "order_id").agg(F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
-              .groupBy("ancestor").agg(F.count("*").alias("order_count"), F.sum("quantity").alias("quantity"),
+            .join(products.select("product_id", "category_id").join(above, "category_id", "left"), "product_id", "left")
+            .select("order_id", F.coalesce("path", no_category).alias("path"),
+                    F.col("product_quantity").cast("bigint").alias("quantity"),
+                    (F.col("product_price") * F.col("product_quantity")).alias("amount"),
+                    F.monotonically_increasing_id().alias("line")))
+    order = Window.partitionBy("order_id")
+    counted = sold.select("path", "quantity", "amount", F.when(
+        F.col("line") == F.min("line").over(order),
+        F.array_distinct(F.flatten(F.collect_set("path").over(order)))).alias("order_path"))
+
+    def figures_of(path: str, orders: int, quantity: Column, amount: Column) -> Column:
+        return F.transform(F.coalesce(path, F.array()), lambda c: F.struct(
+            c.alias("ancestor"), F.lit(orders).alias("orders"), quantity.alias("quantity"), amount.alias("amount")))
+
+    nothing = [F.lit(None).cast(counted.schema[c].dataType) for c in ("quantity", "amount")]
+    totals = (counted.select(F.inline(F.concat(figures_of("path", 0, F.col("quantity"), F.col("amount")),
+                                               figures_of("order_path", 1, *nothing))))
+              .groupBy("ancestor").agg(F.sum("orders").alias("order_count"), F.sum("quantity").alias("quantity"),
                                        F.sum("amount").alias("amount")))
     names = categories.select("category_id", "category_name", "category_level")
     figures = [F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in FIGURES.items()]
