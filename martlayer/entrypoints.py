@@ -739,5 +739,6 @@ def warehouse_restate_day(spark: SparkSession, data_dir: str, dt: str = "2026-10
         wh = warehouse_from(spark, data_dir)
         fact = wh.read(spark, "dwd_user_order_clean")
         if first := fact.agg(F.min("dt")).first()[0]:
-            sinks.write_partitions(dws.snapshot_backfill(fact, first, last), wh.path("dws_user_day_snapshot"))
+            sinks.write_partitions(dws.snapshot_backfill(fact, first, last, clustered=True), wh.path("dws_user_day_snapshot"),
+                                   clustered=True)
         return restate_day(spark, wh, read_table(spark, data_dir, "landing_tsv"), dt, last)

@@ -21,6 +21,7 @@ from martlayer.operators.quantiles import VALUE_TYPE, approx_medians, lower_medi
 GRAIN_COLUMNS = ["user_id", "order_id", "create_time", "payment_time",
                  "order_total_amount", "order_pay_amount"]
 MONEY = "decimal(20,2)"
+BLOCK_DAYS = 8  # so many days of snapshots are written by the same tasks
 
 SNAPSHOT_COLUMNS = ["user_id", "day_order_count", "day_order_amount", "day_pay_count",
                     "day_pay_amount", "total_order_count", "total_order_amount",
@@ -94,7 +95,7 @@ def loaded_grain(rows: DataFrame) -> DataFrame:
             .withColumn("seen_until", F.lit(None).cast("string")))
 
 
-def user_day_states(grain: DataFrame, start: str, end: str) -> DataFrame:
+def user_day_states(grain: DataFrame, start: str, end: str, clustered: bool = False) -> DataFrame:
     """Snapshot rows for every day from ``start`` to ``end`` in one pass over the order grain.
 
     An order-grain row belongs to the snapshots of the days from ``seen_from`` until
@@ -107,6 +108,9 @@ def user_day_states(grain: DataFrame, start: str, end: str) -> DataFrame:
     user × day result is produced without a join and without scanning the
     fact once per day. Besides the snapshot columns it carries
     ``first_create_time`` and ``last_create_time`` (least and greatest create time so far).
+
+    With ``clustered``, rows of the same days come together, ready to be written by day. The
+    aggregated rows move for that, once per block of days, before they are expanded.
     """
     since, until = F.col("seen_from"), F.col("seen_until")
     grain = grain.where((since <= end) & (until.isNull() | (until > start)))
@@ -158,8 +162,17 @@ def user_day_states(grain: DataFrame, start: str, end: str) -> DataFrame:
         F.max("last_ct").over(running).alias("last_create_time"),
         F.coalesce(F.to_date(F.lead("day").over(w)), end_next).alias("next_day"),
     )
-    days = F.sequence(F.to_date("day"), F.date_sub("next_day", 1))
-    expanded = states.select("*", F.explode(days).alias("d"))
+    first_day, last_day = F.to_date("day"), F.date_sub("next_day", 1)
+    if clustered:
+        def block(day):
+            return F.floor(F.datediff(day, F.lit(start)) / BLOCK_DAYS).cast("int")
+
+        blocks = F.explode(F.sequence(block(first_day), block(last_day)))
+        states = states.select("*", blocks.alias("block")).hint("rebalance", "block")
+        block_start = F.date_add(F.lit(start).cast("date"), F.col("block") * BLOCK_DAYS)
+        first_day = F.greatest(first_day, block_start)
+        last_day = F.least(last_day, F.date_add(block_start, BLOCK_DAYS - 1))
+    expanded = states.select("*", F.explode(F.sequence(first_day, last_day)).alias("d"))
     own_day = F.col("d") == F.to_date("day")
     return expanded.select(
         "user_id",
@@ -177,9 +190,12 @@ def user_day_states(grain: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
-def snapshot_backfill(rows: DataFrame, start: str, end: str) -> DataFrame:
-    """The user day snapshot of every day from ``start`` to ``end`` (inclusive)."""
-    return user_day_states(loaded_grain(rows), start, end).select(*SNAPSHOT_COLUMNS)
+def snapshot_backfill(rows: DataFrame, start: str, end: str, clustered: bool = False) -> DataFrame:
+    """The user day snapshot of every day from ``start`` to ``end`` (inclusive).
+
+    With ``clustered``, it can be written by day without another shuffle.
+    """
+    return user_day_states(loaded_grain(rows), start, end, clustered).select(*SNAPSHOT_COLUMNS)
 
 
 # ---------------------------------------------------------------- preferences

@@ -63,8 +63,8 @@ def build_warehouse(layers: Layers, sources: dict[str, DataFrame], as_of: str) -
 
     loaded_days = layers.read("ods_order_info").select(DAY).distinct()
     first, last = loaded_days.agg(F.min(DAY), F.max(DAY)).first()
-    snapshots = dws.snapshot_backfill(fact, first or as_of, last or as_of)
-    layers.replace(snapshots.join(F.broadcast(loaded_days), DAY, "left_semi"), "dws_user_day_snapshot")
+    snapshots = dws.snapshot_backfill(fact, first or as_of, last or as_of, clustered=True)
+    layers.replace(snapshots.join(F.broadcast(loaded_days), DAY, "left_semi"), "dws_user_day_snapshot", clustered=True)
 
     metrics = checkpointed(dws.user_order_metrics(fact, as_of), "user_metrics")
     wide = layers.replace(dws.user_topic_wide(fact, as_of, metrics=metrics), "dws_user_topic_wide")

@@ -82,16 +82,20 @@ class Layers:
         if partition_sizes(self.spark, path):
             self.spark.catalog.recoverPartitions(self.table(name))
 
-    def _insert(self, df: DataFrame, name: str, mode: str) -> DataFrame:
+    def _insert(self, df: DataFrame, name: str, mode: str, clustered: bool = False) -> DataFrame:
         self._create_table(df, name)
         rows = df.select(*self.read(name).columns)
         with _overwrite_mode(self.spark, mode):
-            (rows.hint("rebalance", DAY) if DAY in df.columns else rows).write.insertInto(self.table(name), overwrite=True)
+            (rows.hint("rebalance", DAY) if DAY in df.columns and not clustered else rows).write.insertInto(
+                self.table(name), overwrite=True)
         return self.read(name)
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Make the rows of ``df`` the whole table, which is created if absent; return it."""
-        return self._insert(df, name, "static")
+    def replace(self, df: DataFrame, name: str, clustered: bool = False) -> DataFrame:
+        """Make the rows of ``df`` the whole table, which is created if absent; return it.
+
+        Rows that are ``clustered`` by day already are written as they lie.
+        """
+        return self._insert(df, name, "static", clustered)
 
     def replace_days(self, df: DataFrame, name: str) -> DataFrame:
         """Replace the days that ``df`` has rows of and leave the others alone; return the table."""

@@ -62,14 +62,15 @@ def overwrite_table(df: DataFrame, path: str, table: str | None = None) -> DataF
 
 
 def write_partitions(df: DataFrame, path: str, partition_column: str = "dt",
-                     table: str | None = None) -> DataFrame:
+                     table: str | None = None, clustered: bool = False) -> DataFrame:
     """Replace the partitions present in ``df`` (and only those); return the table.
 
     Rows are clustered by partition value before the write, so that each task
-    writes few partition folders; a large partition is split over several tasks.
+    writes few partition folders; a large partition is split over several tasks. Rows that
+    are ``clustered`` already are written as they lie.
     """
     spark = df.sparkSession
-    (df.hint("rebalance", partition_column).write.mode("overwrite")
+    ((df if clustered else df.hint("rebalance", partition_column)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).parquet(path))
     if table:
