@@ -706,9 +706,11 @@ def warehouse_first_build(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     _prepare(spark)
     root = target or new_run_dir(spark, "layers")
     layers = Layers(spark, root, f"built_{root[-12:]}_" if prefix is None else prefix)
-    sources = {n: source_rows(spark, data_dir, n) for n in (*extract.DIMENSION_SOURCES, *extract.FACT_SOURCES)}
+    sources = {n: source_rows(spark, data_dir, n) for n in (*extract.DIMENSION_SOURCES, "order_info")}
+    copied = ("order_detail", "payment_info")
+    sources |= {n: read_table(spark, data_dir, extract.FACT_SOURCES[n]).drop("dt") for n in copied}
     with staged_copies_removed(spark):
-        return build_warehouse(layers, sources, as_of)
+        return build_warehouse(layers, sources, as_of, with_copies=copied)
 
 
 # ------------------------------------------------------------------ daily run

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlayer.operators.materialize import checkpointed
 from martlayer.plans import ads, dwd, dws
-from martlayer.sources.extract import DIMENSION_SOURCES, FACT_SOURCES, first_load_rows
+from martlayer.sources.extract import DIMENSION_SOURCES, FACT_SOURCES, distinct_by_day, distinct_marks, first_load_rows
 from martlayer.sources.layers import DAY, Layers
 
 FACT_INPUTS = ("ods_order_info", "ods_order_detail", "ods_user_info", "ods_product_info",
@@ -29,16 +29,23 @@ def day_counts(tables: dict[str, DataFrame], column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [counted(n, df) for n, df in tables.items()])
 
 
-def load_sources(layers: Layers, sources: dict[str, DataFrame], as_of: str) -> None:
+def load_sources(layers: Layers, sources: dict[str, DataFrame], as_of: str, with_copies: tuple[str, ...] = ()) -> None:
     """Replace the source layer with the sources' rows created before ``as_of``, one partition per day.
 
-    The row counts of source and warehouse are kept as a report per table and day. The load
-    fails if any differ.
+    Of the sources ``with_copies``, each distinct row is loaded once. The row counts of source
+    and warehouse are kept as a report per table and day. The load fails if any differ.
     """
-    rows = {DIMENSION_SOURCES[n]: df for n, df in sources.items() if n in DIMENSION_SOURCES}
-    rows |= {FACT_SOURCES[n]: first_load_rows(df, as_of) for n, df in sources.items() if n in FACT_SOURCES}
-    loaded = {name: layers.replace(df, name) for name, df in rows.items()}
-    source, stored = day_counts(rows, "source_count"), day_counts(loaded, "warehouse_count")
+    counted = {DIMENSION_SOURCES[n]: df for n, df in sources.items() if n in DIMENSION_SOURCES}
+    loaded = {name: layers.replace(df, name) for name, df in counted.items()}
+    for source, name in FACT_SOURCES.items():
+        if source in with_copies:
+            rows = first_load_rows(distinct_by_day(sources[source]), as_of)
+            loaded[name] = layers.replace(rows, name, clustered=True)
+            counted[name] = first_load_rows(distinct_marks(sources[source]), as_of)
+        elif source in sources:  # read once: what is loaded is also what is counted
+            counted[name] = first_load_rows(checkpointed(sources[source], source), as_of)
+            loaded[name] = layers.replace(counted[name], name)
+    source, stored = day_counts(counted, "source_count"), day_counts(loaded, "warehouse_count")
     same_key = [source[c].eqNullSafe(stored[c]) for c in ("table_name", DAY)]
     report = source.join(stored, same_key, "full").select(
         *[F.coalesce(source[c], stored[c]).alias(c) for c in ("table_name", DAY)],
@@ -50,15 +57,16 @@ def load_sources(layers: Layers, sources: dict[str, DataFrame], as_of: str) -> N
                              + ", ".join(f"{r.table_name} {r[DAY] or ''}".strip() for r in differing))
 
 
-def build_warehouse(layers: Layers, sources: dict[str, DataFrame], as_of: str) -> DataFrame:
+def build_warehouse(layers: Layers, sources: dict[str, DataFrame], as_of: str,
+                    with_copies: tuple[str, ...] = ()) -> DataFrame:
     """Create the layers and fill every table from the sources; return what the catalog then holds.
 
     ``sources`` maps source names (``user_info``, ``order_info``, ...) to their tables, which
-    have no load days yet. Each layer is built from the stored tables of the one below. A
+    have no load days yet. Those named in ``with_copies`` may hold rows more than once. Each layer is built from the stored tables of the one below. A
     second build replaces all of them.
     """
     layers.create()
-    load_sources(layers, sources, as_of)
+    load_sources(layers, sources, as_of, with_copies)
     fact = layers.replace(dwd.clean_orders(*map(layers.read, FACT_INPUTS)), "dwd_user_order_clean")
 
     loaded_days = layers.read("ods_order_info").select(DAY).distinct()

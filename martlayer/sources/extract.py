@@ -32,6 +32,7 @@ FACT_SOURCES = {
     "payment_info": "ods_payment_info",
 }
 MODES = ("all", "first", "increment")
+SHARES_PER_DAY = 8
 
 
 def jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -75,6 +76,27 @@ def first_load_rows(source: DataFrame, until: str, time_column: str = "create_ti
     return rows.withColumn("dt", F.substring(F.col(time_column), 1, 10))
 
 
+def distinct_by_day(source: DataFrame, time_column: str = "create_time") -> DataFrame:
+    """The distinct rows of a source, with the rows of a creation day in few tasks.
+
+    Copies fall into the same share of their day. A first load can write the result by day as it lies.
+    """
+    columns = source.columns
+    share = F.pmod(F.xxhash64(*columns), F.lit(SHARES_PER_DAY))
+    return (source.withColumns({"_day": F.substring(time_column, 1, 10), "_share": share})
+            .repartition("_day", "_share").distinct().select(*columns))
+
+
+def distinct_marks(source: DataFrame, time_column: str = "create_time") -> DataFrame:
+    """One short row per distinct row of a source, to count them: its creation time and 128 bits for its values.
+
+    Hashes pass over NULLs, so which values are NULL is hashed too.
+    """
+    values = [*source.columns, *[F.col(c).isNull() for c in source.columns]]
+    marks = [F.xxhash64(F.lit(seed), *values).alias(f"mark_{seed}") for seed in (1, 2)]
+    return source.select(time_column, *marks).distinct()
+
+
 def load_full(source: DataFrame, path: str, table: str | None = None) -> DataFrame:
     """Replace a dimension table as a whole with the source rows; return the new table."""
     return sinks.overwrite_table(source, path, table)

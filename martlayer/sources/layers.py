@@ -2,7 +2,7 @@
 
 A table's layer is the first part of its name. Day-partitioned tables register every
 partition that they are given, so that readers and other engines see new days at once.
-The fact and the user tables are ORC, the report is tab-separated text, the rest Parquet.
+The fact and the user tables are ORC, the report is tab-separated text, the rest Snappy Parquet.
 Files of orders, lines and payments carry Bloom filters of their order ids, so that a
 lookup of one order opens few of them.
 Files lie below one root folder, outside Spark's own table location: a session with a new
@@ -23,7 +23,11 @@ from martlayer.sources.sinks import partition_sizes
 
 LAYERS = ("ods", "dim", "dwd", "dws", "ads")
 DAY = "dt"
-BY_ORDER = ("parquet", {"parquet.bloom.filter.enabled#order_id": "true"})
+PARQUET = {"compression": "snappy"}
+# Each file's filter is as large as its order ids need, not the 1 MB that a filter may take.
+BY_ORDER = ("parquet", PARQUET | {
+    "parquet.bloom.filter.enabled#order_id": "true", "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number": "10"})
 FORMATS = {
     "ods_order_info": BY_ORDER,
     "ods_order_detail": BY_ORDER,
@@ -72,7 +76,7 @@ class Layers:
     def _create_table(self, df: DataFrame, name: str) -> None:
         if self.spark.catalog.tableExists(self.table(name)):
             return
-        kind, options = FORMATS.get(name, ("parquet", {}))
+        kind, options = FORMATS.get(name, ("parquet", PARQUET))
         path = f"{self.root}/{name.split('_')[0]}/{name}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         given = ", ".join(f"'{k}' '{v}'" for k, v in options.items())

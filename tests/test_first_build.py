@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martlayer import entrypoints as jobs
 from martlayer.plans import first_build
 from martlayer.sources.layers import Layers
+from martlayer.sources.sinks import partition_sizes
 
 
 def test_second_build_changes_nothing(spark, data_root, tmp_path):
@@ -75,3 +76,21 @@ def test_load_that_loses_rows_fails_and_reports(spark, tmp_path, monkeypatch):
         first_build.load_sources(layers, {"payment_info": payments}, "2026-11-01")
     report = spark.read.parquet(str(tmp_path / "short/_load_counts")).first()
     assert (report.source_count, report.warehouse_count, report.same) == (3, 2, False)
+
+
+def test_source_with_copies_loads_each_row_once_into_small_files(spark, tmp_path):
+    """Rows made up for the test: two differ only in which value is NULL."""
+    layers = Layers(spark, str(tmp_path / "copies"), "copies_")
+    layers.create()
+    lines = spark.createDataFrame(
+        [(n, a, b, f"2026-10-0{day} 10:00:00") for n, a, b, day in [(1, 7, None, 5), (1, None, 7, 5), (2, 7, 7, 5), (2, 7, 7, 6)] * 3],
+        "order_id bigint, product_id bigint, coupon_id bigint, create_time string")
+    first_build.load_sources(layers, {"order_detail": lines}, "2026-11-01", with_copies=("order_detail",))
+
+    stored = layers.read("ods_order_detail")
+    assert sorted(map(tuple, stored.drop("create_time").collect()), key=str) == sorted(
+        [(1, 7, None, "2026-10-05"), (1, None, 7, "2026-10-05"), (2, 7, 7, "2026-10-05"), (2, 7, 7, "2026-10-06")], key=str)
+    report = {r.dt: (r.source_count, r.warehouse_count) for r in spark.read.parquet(f"{layers.root}/_load_counts").collect()}
+    assert report == {"2026-10-05": (3, 3), "2026-10-06": (1, 1)}
+    sizes = partition_sizes(spark, f"{layers.root}/ods/ods_order_detail")
+    assert all(size < 100_000 * files for files, size in sizes.values())
