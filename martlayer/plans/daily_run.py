@@ -74,7 +74,7 @@ def _fact(spark: SparkSession, wh: Warehouse, dt: str | None = None,
     return dwd.clean_orders(orders, wh.read(spark, "ods_order_detail"),
                             wh.read(spark, "ods_user_info"), wh.read(spark, "ods_product_info"),
                             wh.read(spark, "ods_category_info"), wh.read(spark, "ods_brand_info"),
-                            wh.read(spark, "dim_code_value"), dt)
+                            wh.read(spark, "dim_code_value"), dt, few_orders=days is not None)
 
 
 def bootstrap(spark: SparkSession, tables: dict[str, DataFrame], wh: Warehouse) -> None:

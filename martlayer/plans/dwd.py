@@ -16,6 +16,10 @@ Plan notes
 * Lines attach with an inner join, which adaptive skew handling can split on
   either side; orders without lines are added back with NULL line columns
   (an outer join could not split its null-supplying line side).
+* A product table too large for a broadcast is joined to the lines first, while these
+  are short, and users last: no row moves by product with the wide user attributes,
+  and the rows of a user end up together. A small one is joined last, without a
+  shuffle, as are the names of a few days' lines.
 * Joins carry no hints; adaptive execution broadcasts a side when its measured
   size allows.
 """
@@ -41,6 +45,7 @@ ORDER_COLUMNS = [
     "payment_time", "delivery_time", "receive_time", "create_time", "dt"]
 
 AMOUNT = "decimal(16,2)"
+NAMES_BYTES = 128  # about what a product with its names takes in memory
 
 
 def code_labels(codes: DataFrame, group: str, prefix: str) -> DataFrame:
@@ -93,6 +98,12 @@ def product_names(products: DataFrame, categories: DataFrame, brands: DataFrame)
             .select("p_product_id", "product_name", "category_name", "brand_name"))
 
 
+def fits_broadcast(products: DataFrame) -> bool:
+    """Whether Spark may send the product names to every task instead of shuffling them."""
+    limit = products.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return products.count() * NAMES_BYTES <= limit
+
+
 def line_amounts(lines: DataFrame) -> DataFrame:
     """Order lines with their amount (price × quantity) and load day, ready to join."""
     return lines.select(
@@ -155,23 +166,30 @@ def order_versions(orders: DataFrame, lines: DataFrame, lines_ahead: int = 0) ->
 
 def clean_orders(orders: DataFrame, lines: DataFrame, users: DataFrame, products: DataFrame,
                  categories: DataFrame, brands: DataFrame, codes: DataFrame,
-                 dt: str | None = None) -> DataFrame:
-    """The clean order × product fact for load day ``dt`` (every load day when None)."""
+                 dt: str | None = None, few_orders: bool = False) -> DataFrame:
+    """The clean order × product fact for load day ``dt`` (every load day when None).
+
+    ``few_orders`` tells that ``orders`` are those of some days only, as are those of one ``dt``:
+    most lines then belong to none of them.
+    """
+    def with_names(rows: DataFrame) -> DataFrame:
+        return rows.join(product_names(products, categories, brands),
+                         F.col("l_product_id") == F.col("p_product_id"), "left").drop("p_product_id")
+
+    names_first = not (few_orders or dt is not None or fits_broadcast(products))
     o = checkpointed(order_totals(orders, lines, dt), "order-totals")
+    attached = line_amounts(lines).drop("l_dt")
+    if names_first:
+        attached = with_names(attached)
     # Lines attach by an inner join of two plain shuffles, so adaptive execution can
     # split a hot order; orders without lines keep one row with NULL line columns.
-    with_lines = o.where("has_lines").join(line_amounts(lines).drop("l_dt"),
-                                           F.col("order_id") == F.col("l_order_id"))
-    without_lines = o.where("NOT has_lines").select(
-        "*", F.lit(None).cast("bigint").alias("l_order_id"),
-        F.lit(None).cast("bigint").alias("l_product_id"),
-        F.lit(None).cast(AMOUNT).alias("order_product_amount"))
-    fact = (with_lines.unionByName(without_lines)
-            .join(clean_users(users, codes), F.col("user_id") == F.col("u_user_id"), "left")
-            .join(product_names(products, categories, brands),
-                  F.col("l_product_id") == F.col("p_product_id"), "left")
-            .join(code_labels(codes, "payment_method", "pay"),
-                  F.col("payment_method") == F.col("pay_code"), "left")
+    with_lines = o.where("has_lines").join(attached, F.col("order_id") == F.col("l_order_id"))
+    fact = (with_lines.unionByName(o.where("NOT has_lines"), allowMissingColumns=True)
+            .join(clean_users(users, codes), F.col("user_id") == F.col("u_user_id"), "left"))
+    if not names_first:
+        fact = with_names(fact)
+    fact = (fact.join(code_labels(codes, "payment_method", "pay"),
+                      F.col("payment_method") == F.col("pay_code"), "left")
             .join(code_labels(codes, "order_status", "ostatus"),
                   F.col("order_status").cast("string") == F.col("ostatus_code"), "left"))
     renamed = {"payment_method": F.col("pay_label"), "order_status": F.col("ostatus_label"),
