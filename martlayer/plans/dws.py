dws_user_topic_wide: counts of favourites move by user once

Symptom: the wide table shuffled about seven times as much as it reads.
Evidence: on 74 MB of tables it wrote 503 MB of shuffle data. Favourites moved their counts by user and attribute, and what was left of them again by user.
Fix: counts move by user once, which serves both steps. The join order of the clean fact, changed just before, also keeps a user's rows together, so that sums by user shrink before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 984 -> 1013 s, shuffle 2.96 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 459 -> 373 MB; at 6 GB of input CPU 4676 -> 3537 s, shuffle 36.59 -> 23.67 GB, spill 0.43 -> 1.23 GB, read 7.13 -> 5.14 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 912 -> 1000 s, shuffle 2.58 -> 3.53 GB, spill 0.00 -> 0.09 GB, read 0.81 -> 0.81 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 973 -> 974 MB.

@@ -221,7 +221,8 @@ def user_favourites(fact: DataFrame) -> DataFrame:
     a NULL value counts as a value but gives no tag. Arrays are sorted by code
     point and may be empty.
     """
-    counts = _attribute_counts(fact, drop_blank=False)
+    # Moved by user once, the counts are in place for both steps below.
+    counts = _attribute_counts(fact, drop_blank=False).repartition("user_id")
     top = (counts.withColumn("best", F.max("cnt").over(Window.partitionBy("user_id", "attr")))
            .where(F.col("cnt") == F.col("best")))
     tag = F.concat(F.col("value"), F.lit(":1"))

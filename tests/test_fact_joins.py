@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from martlayer.plans import dwd
+from martlayer.plans import dwd, dws
 
 DAY = "2026-10-31"
 
@@ -79,3 +79,14 @@ def test_few_orders_meet_their_lines_before_the_products(tables, without_broadca
     assert names(fact) == EXPECTED
     keys = join_keys(fact)
     assert keys.index("l_product_id") < keys.index("order_id")
+
+
+def test_favourites_move_their_counts_once(spark):
+    fact = spark.createDataFrame(
+        [(1, "card", "own", "tea"), (1, "card", "other", None), (None, None, "own", "tea")],
+        "user_id bigint, payment_method string, brand_name string, category_name string")
+    favourites = dws.user_favourites(fact)
+    assert {r.user_id: (r.payment_fav, r.brand_fav, r.category_fav) for r in favourites.collect()} == {
+        1: (["card:1"], ["other:1", "own:1"], ["tea:1"]), None: ([], ["own:1"], ["tea:1"])}
+    plan = dws.user_favourites(fact)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
